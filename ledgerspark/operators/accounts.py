@@ -21,6 +21,11 @@ VERSION_COLUMNS = ("data_actual_date", "data_actual_end_date", "account_rk", "ac
 ATTRIBUTES = ("data_actual_end_date", "account_number", "char_type", "currency_rk", "currency_code")
 
 
+def date_lit(day) -> "F.Column":
+    """A date literal; goes through text so that any year converts."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def conflicting_accounts(versions: DataFrame) -> DataFrame:
     """Accounts holding two different rows for one start date."""
     return (
@@ -87,19 +92,19 @@ def active_version_for_rows(rows: DataFrame, clean: DataFrame, date_col: str = "
     """Attach the active version's columns to rows keyed by (account_rk, date_col).
 
     Rows whose account is not active on their date are dropped. This is a
-    range join on the account key; the pick of the latest covering version is
-    a window over the join result, which the join has already clustered by
-    account.
+    range join on the account key. With ``columns`` the rows must be unique per
+    (account_rk, date_col): the pick of the latest covering version is a window
+    over the join result, which the join has already clustered by account.
+    Without columns it is a semi-join and rows may repeat.
     """
     v = clean.select(F.col("account_rk").alias("_v_account"), F.col("data_actual_date").alias("_v_start"),
                      F.col("data_actual_end_date").alias("_v_end"),
                      *[F.col(c).alias(f"_v_{c}") for c in columns])
-    joined = rows.join(
-        v,
-        (rows["account_rk"] == v["_v_account"])
-        & (rows[date_col] >= v["_v_start"]) & (rows[date_col] <= v["_v_end"]),
-        "inner",
-    )
+    cond = ((rows["account_rk"] == v["_v_account"])
+            & (rows[date_col] >= v["_v_start"]) & (rows[date_col] <= v["_v_end"]))
+    if not columns:
+        return rows.join(v, cond, "left_semi")
+    joined = rows.join(v, cond, "inner")
     w = Window.partitionBy("account_rk", date_col).orderBy(F.col("_v_start").desc())
     picked = joined.withColumn("_v_rank", F.row_number().over(w)).filter(F.col("_v_rank") == 1)
     out_cols = [F.col(c) for c in rows.columns] + [F.col(f"_v_{c}").alias(c) for c in columns
@@ -121,8 +126,8 @@ def version_apply_intervals(clean: DataFrame) -> DataFrame:
         .withColumn("_next", F.lead("data_actual_date").over(w))
         .select(
             "account_rk",
-            F.when(F.col("_rank") == 1, F.lit(MIN_DATE)).otherwise(F.col("data_actual_date")).alias("apply_from"),
-            F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(MAX_DATE)).alias("apply_to"),
+            F.when(F.col("_rank") == 1, date_lit(MIN_DATE)).otherwise(F.col("data_actual_date")).alias("apply_from"),
+            F.coalesce(F.date_sub(F.col("_next"), 1), date_lit(MAX_DATE)).alias("apply_to"),
             *[c for c in VERSION_COLUMNS if c != "account_rk"],
         )
     )

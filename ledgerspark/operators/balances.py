@@ -21,6 +21,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerspark.config import as_date
 from ledgerspark.functions.ledger import side_sign
@@ -29,6 +30,7 @@ from ledgerspark.operators.postings import daily_account_sums, distinct_postings
 from ledgerspark.operators.rates import rate_days, rates_on_date, with_rate
 from ledgerspark.operators.sizing import bounded_broadcast
 
+WIDE = DecimalType(30, 8)
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
 
 
@@ -126,23 +128,25 @@ def ledger_days(postings: DataFrame, clean_accounts: DataFrame, rates: DataFrame
     days = days.withColumn("credit_amount_rub", convert("credit_amount", "rate")) \
                .withColumn("debet_amount_rub", convert("debet_amount", "rate"))
 
+    # Intermediates are pinned to decimal(30,8): unpinned, each sum and difference
+    # widens the type until Spark must drop fraction digits to stay within 38.
     sign = side_sign(F.col("version.char_type"))
     delta = F.when(F.col("is_prev"), F.col("prev_out")).otherwise(
-        sign * (F.col("debet_amount") - F.col("credit_amount")))
+        sign * (F.col("debet_amount") - F.col("credit_amount"))).cast(WIDE)
     delta_rub = F.when(F.col("is_prev"), F.col("prev_rub")).otherwise(
-        sign * (F.col("debet_amount_rub") - F.col("credit_amount_rub")))
+        sign * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))).cast(WIDE)
     w = Window.partitionBy("account_rk").orderBy("on_date")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = (
         days.withColumn("delta", delta).withColumn("delta_rub", delta_rub)
-        .withColumn("cum", F.sum("delta").over(upto))
-        .withColumn("cum_rub", F.sum("delta_rub").over(upto))
+        .withColumn("cum", F.sum("delta").over(upto).cast(WIDE))
+        .withColumn("cum_rub", F.sum("delta_rub").over(upto).cast(WIDE))
         .withColumn("prev_day", F.lag("on_date").over(w))
     )
     run_start = F.col("prev_day").isNull() | (F.datediff("on_date", "prev_day") > 1)
     days = (
-        days.withColumn("adj", F.when(run_start, F.col("delta") - F.col("cum")))
-        .withColumn("adj_rub", F.when(run_start, F.col("delta_rub") - F.col("cum_rub")))
+        days.withColumn("adj", F.when(run_start, (F.col("delta") - F.col("cum")).cast(WIDE)))
+        .withColumn("adj_rub", F.when(run_start, (F.col("delta_rub") - F.col("cum_rub")).cast(WIDE)))
         .withColumn("adj", F.last("adj", ignorenulls=True).over(upto))
         .withColumn("adj_rub", F.last("adj_rub", ignorenulls=True).over(upto))
     )
