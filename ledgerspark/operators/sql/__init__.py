@@ -60,3 +60,22 @@ def form_101_reconciliation(report_day: _dt.date) -> str:
         "* (turn_deb_total - turn_cre_total) AS DECIMAL(23,8)) AS residual "
         f"FROM ({form_101_for(report_day)}) WHERE characteristic IN ('А', 'П')"
     )
+
+
+def quality(name: str) -> str:
+    """One statement out of ``quality_checks.sql``."""
+    text = load("quality_checks")
+    chunks = {}
+    current = None
+    for line in text.splitlines():
+        if line.startswith("-- name: "):
+            current = line[len("-- name: "):].strip()
+            chunks[current] = []
+        elif current is not None:
+            chunks[current].append(line)
+    return "\n".join(chunks[name])
+
+
+QUALITY = ("rate_coverage_gaps", "unmatched_opening_balances", "chart_coverage_gaps", "key_conflicts",
+           "version_overlaps", "pad_currency_code", "daily_posting_totals", "late_postings",
+           "duplicate_posting_groups", "drop_exact_duplicates", "unknown_account_legs")

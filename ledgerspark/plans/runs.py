@@ -247,3 +247,71 @@ def form_101_compat(spark: SparkSession, root: str, report_days=(D(2018, 2, 1),
 def form_101_reconciliation(spark: SparkSession, root: str, report_day=D(2018, 2, 1)) -> DataFrame:
     """Roll-forward residuals of form 101's asset and liability rows."""
     return REP.reconciliation(form_101(spark, root, report_day))
+
+
+# ---- data quality -------------------------------------------------------------------
+
+def _typed_tables(spark: SparkSession, root: str, with_postings: bool = False) -> dict:
+    ledger = _ledger(spark, root)
+    tables = {
+        "account_versions": ledger.accounts,
+        "opening_balances": ledger.balances,
+        "exchange_rates": ledger.rates,
+        "currencies": ledger.currencies,
+        "ledger_chart": ledger.chart,
+    }
+    if with_postings:
+        tables["ledger_postings"] = ledger.postings
+    return tables
+
+
+def rate_coverage_gaps(spark: SparkSession, root: str, start=C.RANGE_START, end=C.RANGE_END) -> DataFrame:
+    """Foreign-currency account-days that would be converted at rate 1 for lack of a rate."""
+    from ledgerspark.operators.quality import rate_coverage_gaps as gaps
+
+    ledger = _ledger(spark, root)
+    return gaps(ledger.clean_accounts, ledger.rates, start, end)
+
+
+def unmatched_opening_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot balances whose account is missing from the account dimension."""
+    from ledgerspark.operators.quality import unmatched_opening_balances as unmatched
+
+    ledger = _ledger(spark, root)
+    return unmatched(ledger.balances, ledger.accounts, C.SEED_DAY)
+
+
+def chart_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger prefixes used by accounts but absent from the chart of accounts."""
+    from ledgerspark.operators.quality import chart_coverage_gaps as gaps
+
+    ledger = _ledger(spark, root)
+    return gaps(ledger.accounts, ledger.chart)
+
+
+def key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys delivered with two or more different rows."""
+    from ledgerspark.operators.quality import key_conflicts as conflicts
+
+    return conflicts(_typed_tables(spark, root))
+
+
+def version_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping account versions and rate intervals."""
+    from ledgerspark.operators.quality import version_overlaps as overlaps
+
+    return overlaps(_typed_tables(spark, root))
+
+
+def constraint_check(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the staging rules per table and rule."""
+    from ledgerspark.operators.quality import constraint_check as check
+
+    return check(_typed_tables(spark, root, with_postings=True))
+
+
+def pad_currency_code(spark: SparkSession, root: str) -> DataFrame:
+    """Currency codes normalised to three-digit text."""
+    from ledgerspark.operators.quality import padded_currency_codes
+
+    return padded_currency_codes(_ledger(spark, root).currencies)

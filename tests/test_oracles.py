@@ -48,3 +48,12 @@ def test_balance_listing_order(spark):
     assert keys == sorted(keys)
     expected = duck(root).execute(Q.load("balance_mart")).fetchall()
     assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", Q.QUALITY)
+def test_quality_matches_oracle(spark, name, scale):
+    root = data_dir(scale)
+    actual = getattr(runs, name)(spark, root)
+    expected = duck(root).execute(Q.quality(name)).fetchall()
+    assert_same_rows(actual.collect(), expected)
