@@ -315,3 +315,134 @@ def pad_currency_code(spark: SparkSession, root: str) -> DataFrame:
     from ledgerspark.operators.quality import padded_currency_codes
 
     return padded_currency_codes(_ledger(spark, root).currencies)
+
+
+# ---- raw feeds and staging ----------------------------------------------------------------
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerspark.sources.tables import FEED_LINES, read_table
+
+    return read_table(spark, root, FEED_LINES)
+
+
+def csv_encoding_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Encoding and shape of each delivered file."""
+    from ledgerspark.sources.feeds import file_facts
+
+    return file_facts(_lines(spark, root)).select("file_name", "encoding", "data_lines", "header_fields", "crlf")
+
+
+def csv_dir_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of every data line under its header name."""
+    from ledgerspark.sources.feeds import fields
+
+    return fields(_lines(spark, root))
+
+
+def normalize_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered fields that count as missing."""
+    from ledgerspark.functions.text import is_null_token
+    from ledgerspark.sources.feeds import fields
+
+    f = fields(_lines(spark, root))
+    return f.filter(F.col("value").isNull() | is_null_token("value")).select(
+        "file_name", "line_no", "column_name", "value")
+
+
+def parse_mixed_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Date fields of the delivered feeds parsed, with invalid values flagged."""
+    from ledgerspark.functions.dates import parse_mixed_date
+    from ledgerspark.sources.feeds import fields
+
+    f = fields(_lines(spark, root)).filter(F.lower(F.col("column_name")).contains("date"))
+    parsed = parse_mixed_date("value")
+    return f.select("file_name", "line_no", "column_name", "value", parsed.alias("parsed"),
+                    parsed.isNotNull().alias("valid"))
+
+
+def feed_header_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered file's header against its feed's expected columns."""
+    from ledgerspark.sources.feeds import header_check
+
+    return header_check(_lines(spark, root))
+
+
+def _staging_paths(spark: SparkSession, label: str):
+    from ledgerspark.plans.staging import StagingPaths
+
+    return StagingPaths(new_run_dir(spark, label))
+
+
+def staging_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all delivered feeds into typed staging tables; per-feed summary."""
+    from ledgerspark.plans.staging import run_staging
+
+    return run_staging(spark, _lines(spark, root), _staging_paths(spark, "staging_load"))
+
+
+def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows that staging rejects, with the first rule they break."""
+    from ledgerspark.plans.staging import read_quarantine, run_staging
+
+    paths = _staging_paths(spark, "staging_quarantine")
+    run_staging(spark, _lines(spark, root), paths)
+    return read_quarantine(spark, paths)
+
+
+class _StagingStop(Exception):
+    """Raised to stop the first staging attempt after its first published table."""
+
+
+def staging_load_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Stop a staging run after its first published table, start again, return the summary."""
+    from ledgerspark.plans.staging import run_staging
+
+    paths = _staging_paths(spark, "staging_load_restart")
+    lines = _lines(spark, root)
+
+    def stop(table):
+        raise _StagingStop(table)
+
+    try:
+        run_staging(spark, lines, paths, on_published=stop)
+    except _StagingStop:
+        pass
+    return run_staging(spark, lines, paths)
+
+
+def _load_one(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    from ledgerspark.plans.staging import read_staged, run_staging
+
+    paths = _staging_paths(spark, f"load_{feed}")
+    run_staging(spark, _lines(spark, root), paths, feeds=[feed])
+    return read_staged(spark, paths, feed)
+
+
+def load_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the account-version feed."""
+    return _load_one(spark, root, "md_account_d")
+
+
+def load_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the opening-balance feed."""
+    return _load_one(spark, root, "ft_balance_f")
+
+
+def load_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the posting feed (full refresh)."""
+    return _load_one(spark, root, "ft_posting_f")
+
+
+def load_currencies(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the currency feed with padded codes."""
+    return _load_one(spark, root, "md_currency_d")
+
+
+def load_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the exchange-rate feed."""
+    return _load_one(spark, root, "md_exchange_rate_d")
+
+
+def load_ledger_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the chart-of-accounts feed."""
+    return _load_one(spark, root, "md_ledger_account_s")
