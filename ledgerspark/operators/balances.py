@@ -72,14 +72,17 @@ def _version_days(clean: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame
     )
 
 
-def ledger_days(postings: DataFrame, clean_accounts: DataFrame, rates: DataFrame, start, end,
-                previous: DataFrame | None = None) -> DataFrame:
+def ledger_days(postings: DataFrame | None, clean_accounts: DataFrame, rates: DataFrame, start, end,
+                previous: DataFrame | None = None, sums: DataFrame | None = None) -> DataFrame:
     """Turnover and closing balance of every active account-day in [start, end].
 
     ``previous`` holds balances (account_rk, balance_out, balance_out_rub) of
     the day before ``start``: the seed, or stored mart rows when a range is
-    resumed. The result has one row per active account-day with the mart
-    columns of both marts and ``moved`` telling whether it is a turnover row.
+    resumed. ``sums`` may replace ``postings`` with per account-day credit and
+    debit sums (oper_date, account_rk, credit_amount, debet_amount), e.g. the
+    stored turnover mart. The result has one row per active account-day with
+    the mart columns of both marts and ``moved`` telling whether it is a
+    turnover row.
 
     Plan: postings are deduplicated and summed per account-day with partial
     aggregation. Those sums, the account versions expanded to their days
@@ -88,7 +91,10 @@ def ledger_days(postings: DataFrame, clean_accounts: DataFrame, rates: DataFrame
     all run inside that partitioning.
     """
     start, end = as_date(start), as_date(end)
-    sums = daily_account_sums(explode_legs(distinct_postings(in_range(postings, start, end))))
+    if sums is None:
+        sums = daily_account_sums(explode_legs(distinct_postings(in_range(postings, start, end))))
+    else:
+        sums = in_range(sums, start, end)
     version = F.lit(None).cast("struct<data_actual_date:date,char_type:string,currency_rk:bigint>")
     none_money = F.lit(None).cast(MONEY)
     parts = [
@@ -160,10 +166,10 @@ def ledger_days(postings: DataFrame, clean_accounts: DataFrame, rates: DataFrame
     )
 
 
-def balances(postings: DataFrame, clean_accounts: DataFrame, rates: DataFrame, start, end,
-             previous: DataFrame | None = None) -> DataFrame:
+def balances(postings: DataFrame | None, clean_accounts: DataFrame, rates: DataFrame, start, end,
+             previous: DataFrame | None = None, sums: DataFrame | None = None) -> DataFrame:
     """Balance mart rows for [start, end], rolled forward from ``previous``."""
-    return ledger_days(postings, clean_accounts, rates, start, end, previous).select(*BALANCE_COLUMNS)
+    return ledger_days(postings, clean_accounts, rates, start, end, previous, sums).select(*BALANCE_COLUMNS)
 
 
 def turnover_from_days(days: DataFrame) -> DataFrame:

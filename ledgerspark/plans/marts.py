@@ -94,12 +94,22 @@ def _previous(spark: SparkSession, paths: MartPaths, day: _dt.date) -> DataFrame
     return prev.checkpoint(eager=True)
 
 
-def fill_balances(spark: SparkSession, ledger: Ledger, paths: MartPaths, start, end) -> None:
-    """Roll balances forward over [start, end] from the stored balances of the day before."""
+def fill_balances(spark: SparkSession, ledger: Ledger, paths: MartPaths, start, end,
+                  from_turnover_mart: bool = False) -> None:
+    """Roll balances forward over [start, end] from the stored balances of the day before.
+
+    With ``from_turnover_mart`` the daily movements come from the stored
+    turnover mart instead of the postings, e.g. right after the days a late
+    file touched were recomputed.
+    """
     start, end = as_date(start), as_date(end)
     with audited(spark, paths.audit, f"balance {start}..{end} -> {BALANCE_TABLE}"):
         previous = _previous(spark, paths, start - _dt.timedelta(days=1))
-        df = balances(ledger.postings, ledger.clean_accounts, ledger.rates, start, end, previous)
+        sums = None
+        if from_turnover_mart:
+            sums = read_turnover(spark, paths).select(
+                F.col("on_date").alias("oper_date"), "account_rk", "credit_amount", "debet_amount")
+        df = balances(ledger.postings, ledger.clean_accounts, ledger.rates, start, end, previous, sums)
         storage.replace_days(spark, df, paths.balance, start, end)
 
 

@@ -446,3 +446,40 @@ def load_rates(spark: SparkSession, root: str) -> DataFrame:
 def load_ledger_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Stage the chart-of-accounts feed."""
     return _load_one(spark, root, "md_ledger_account_s")
+
+
+# ---- report exchange and month close --------------------------------------------------------
+
+def report_export(spark: SparkSession, root: str, report_day=D(2018, 2, 1)) -> DataFrame:
+    """Export form 101 to CSV and return the file's data lines read back."""
+    from ledgerspark.plans.exchange import export_report, read_export
+
+    paths = _report(spark, root, "report_export", [report_day])
+    target = f"{paths.root}/export/dm_f101_round_f.csv"
+    export_report(spark, M.read_report(spark, paths), target, paths.audit)
+    return read_export(spark, target)
+
+
+def export_import_roundtrip(spark: SparkSession, root: str, report_day=D(2018, 2, 1)) -> DataFrame:
+    """Export form 101, import the unedited file into an empty clone, return the clone."""
+    from ledgerspark.plans.exchange import export_report, import_report, read_clone
+
+    paths = _report(spark, root, "export_import_roundtrip", [report_day])
+    target = f"{paths.root}/export/dm_f101_round_f.csv"
+    export_report(spark, M.read_report(spark, paths), target, paths.audit)
+    clone = f"{paths.root}/dm_f101_round_f_v2"
+    import_report(spark, target, clone, paths.audit)
+    return read_clone(spark, clone)
+
+
+def month_close(spark: SparkSession, root: str, report_day=D(2018, 2, 1)) -> DataFrame:
+    """Close one month: seed, turnover, balances, form 101 and the exported file; return the report."""
+    from ledgerspark.plans.exchange import export_report
+
+    ledger = _ledger(spark, root)
+    paths = _paths(spark, "month_close")
+    M.close_month(spark, ledger, paths, report_day)
+    end = C.report_period(report_day)[1]
+    report = M.read_report(spark, paths).filter(F.col("to_date") == F.lit(end))
+    export_report(spark, report, f"{paths.root}/export/dm_f101_round_f.csv", paths.audit)
+    return report

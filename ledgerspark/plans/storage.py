@@ -18,7 +18,7 @@ _MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 @contextlib.contextmanager
-def _dynamic_overwrite(spark: SparkSession):
+def dynamic_overwrite(spark: SparkSession):
     before = spark.conf.get(_MODE, "static")
     spark.conf.set(_MODE, "dynamic")
     try:
@@ -55,13 +55,13 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, start, end, day_
     if exists(spark, path):
         before = {r[0] for r in spark.read.parquet(path).filter(in_range).select(day_col).distinct().collect()}
     if not before:
-        with _dynamic_overwrite(spark):
+        with dynamic_overwrite(spark):
             df.write.mode("overwrite").partitionBy(day_col).parquet(path)
         return
     df = df.persist()
     try:
         produced = {r[0] for r in df.select(day_col).distinct().collect()}
-        with _dynamic_overwrite(spark):
+        with dynamic_overwrite(spark):
             df.write.mode("overwrite").partitionBy(day_col).parquet(path)
         empty = df.drop(day_col).limit(0)
         for day in sorted(before - produced):
