@@ -165,9 +165,7 @@ def fill_report(spark: SparkSession, ledger: Ledger, paths: MartPaths, report_da
             earlier = read_report(spark, paths).filter(~F.col("to_date").isin(*ends)).select("ledger_account")
             earlier = earlier.distinct().checkpoint(eager=True)
             df = df.join(earlier, "ledger_account", "left_anti")
-        for end in ends:
-            storage.replace_days(spark, df.select(*REPORT_COLUMNS).filter(F.col("to_date") == F.lit(end)),
-                                 paths.report, end, end, day_col="to_date")
+        storage.replace_partitions(spark, df.select(*REPORT_COLUMNS), paths.report, "to_date", ends)
 
 
 def close_month(spark: SparkSession, ledger: Ledger, paths: MartPaths, report_day, seed_day=SEED_DAY) -> None:

@@ -19,6 +19,11 @@ _MODE = "spark.sql.sources.partitionOverwriteMode"
 
 @contextlib.contextmanager
 def dynamic_overwrite(spark: SparkSession):
+    """Overwrite only the partitions present in the written data, for writes of this session.
+
+    Pass the session of the DataFrame being written: inside a streaming
+    micro-batch that is the stream's own session, not the one that started it.
+    """
     before = spark.conf.get(_MODE, "static")
     spark.conf.set(_MODE, "dynamic")
     try:
@@ -40,28 +45,52 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def by_day_layout(df: DataFrame, day_col: str, start, end, bucket_col: str | None = "account_rk") -> DataFrame:
+    """Cluster rows by day before a day-partitioned write.
+
+    Without it every task writes a file into every day it holds, giving
+    tasks x days small files. Each day is spread over a few hash buckets of
+    ``bucket_col`` so that one day never has to fit into one task: the
+    number of buckets per day follows the session's shuffle parallelism.
+    """
+    days = max(1, (_as_date(end) - _as_date(start)).days + 1)
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets = max(1, parallelism // days)
+    if bucket_col is None or buckets == 1 or bucket_col not in df.columns:
+        return df.repartition(day_col)
+    return df.repartition(day_col, F.pmod(F.xxhash64(bucket_col), F.lit(buckets)))
+
+
 def replace_days(spark: SparkSession, df: DataFrame, path: str, start, end, day_col: str = "on_date") -> None:
-    """Make the table at ``path`` hold exactly ``df``'s rows for days in [start, end].
+    """Make the table at ``path`` hold exactly ``df``'s rows for days in [start, end]."""
+    start, end = _as_date(start), _as_date(end)
+    days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    replace_partitions(spark, df, path, day_col, days)
+
 
-    Partitions of produced days are overwritten; days of the range that held
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, day_col: str, values) -> None:
+    """Make the table at ``path`` hold exactly ``df``'s rows for the listed partition values.
+
+    Partitions of produced values are overwritten; listed values that held
     rows before but produce none now are overwritten with an empty slice.
-    Other days are left as they were. The produced days are only listed when
-    the range already held data, so a first fill computes ``df`` once.
+    Other partitions are left as they were. The produced values are only
+    listed when the table already held some of them, so a first fill
+    computes ``df`` once.
     """
-    start, end = _as_date(start), _as_date(end)
-    in_range = (F.col(day_col) >= F.lit(start)) & (F.col(day_col) <= F.lit(end))
-    df = df.filter(in_range)
+    values = sorted({_as_date(v) for v in values})
+    wanted = F.col(day_col).isin(*values)
+    df = by_day_layout(df.filter(wanted), day_col, values[0], values[-1])
     before = set()
     if exists(spark, path):
-        before = {r[0] for r in spark.read.parquet(path).filter(in_range).select(day_col).distinct().collect()}
+        before = {r[0] for r in spark.read.parquet(path).filter(wanted).select(day_col).distinct().collect()}
     if not before:
-        with dynamic_overwrite(spark):
+        with dynamic_overwrite(df.sparkSession):
             df.write.mode("overwrite").partitionBy(day_col).parquet(path)
         return
     df = df.persist()
     try:
         produced = {r[0] for r in df.select(day_col).distinct().collect()}
-        with dynamic_overwrite(spark):
+        with dynamic_overwrite(df.sparkSession):
             df.write.mode("overwrite").partitionBy(day_col).parquet(path)
         empty = df.drop(day_col).limit(0)
         for day in sorted(before - produced):
