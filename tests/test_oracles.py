@@ -57,3 +57,15 @@ def test_quality_matches_oracle(spark, name, scale):
     actual = getattr(runs, name)(spark, root)
     expected = duck(root).execute(Q.quality(name)).fetchall()
     assert_same_rows(actual.collect(), expected)
+
+
+ODD_CASES = ("daily_turnover", "turnover_backfill", "posting_legs", "accounts_active_on_date",
+             "account_rates_on_date", "ledger_lookup", "opening_balance_seed", "balance_backfill", "form_101",
+             "form_101_compat")
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_oracle_on_odd_tables(spark, name):
+    root = data_dir("odd")
+    fn, sql = CASES[name]
+    assert_same_rows(fn(spark, root).collect(), duck(root).execute(sql()).fetchall())
