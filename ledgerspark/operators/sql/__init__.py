@@ -78,4 +78,4 @@ def quality(name: str) -> str:
 
 QUALITY = ("rate_coverage_gaps", "unmatched_opening_balances", "chart_coverage_gaps", "key_conflicts",
            "version_overlaps", "pad_currency_code", "daily_posting_totals", "late_postings",
-           "duplicate_posting_groups", "drop_exact_duplicates", "unknown_account_legs")
+           "duplicate_posting_groups", "drop_exact_duplicates", "unknown_account_legs", "constraint_check")

@@ -51,10 +51,12 @@ SELECT 'ledger_chart', CAST(ledger_account AS BIGINT), start_date, COUNT(*)
 FROM (SELECT DISTINCT * FROM ledger_chart) GROUP BY 2, 3 HAVING COUNT(*) > 1
 -- name: version_overlaps
 WITH iv AS (
-    SELECT DISTINCT 'account_versions' AS table_name, account_rk AS entity_rk,
-           data_actual_date AS s, data_actual_end_date AS e FROM account_versions
-    UNION
-    SELECT DISTINCT 'exchange_rates', currency_rk, data_actual_date, data_actual_end_date FROM exchange_rates
+    SELECT * FROM (
+        SELECT DISTINCT 'account_versions' AS table_name, account_rk AS entity_rk,
+               data_actual_date AS s, data_actual_end_date AS e FROM account_versions
+        UNION
+        SELECT DISTINCT 'exchange_rates', currency_rk, data_actual_date, data_actual_end_date FROM exchange_rates)
+    WHERE s IS NOT NULL AND (e IS NULL OR e >= s)
 )
 SELECT a.table_name, a.entity_rk, a.s AS earlier_start, a.e AS earlier_end, b.s AS later_start, b.e AS later_end,
        CASE WHEN a.e IS NULL AND b.e IS NULL THEN NULL
@@ -110,3 +112,68 @@ SELECT oper_date, side, COUNT(*) AS legs, CAST(SUM(COALESCE(amount, 0)) AS DECIM
 FROM legs l WHERE NOT EXISTS (SELECT 1 FROM cv WHERE cv.account_rk = l.account_rk
                               AND l.oper_date BETWEEN cv.data_actual_date AND cv.data_actual_end_date)
 GROUP BY oper_date, side
+-- name: constraint_check
+WITH av AS (SELECT DISTINCT * FROM account_versions),
+ob AS (SELECT DISTINCT * FROM opening_balances),
+er AS (SELECT DISTINCT * FROM exchange_rates),
+cu AS (SELECT DISTINCT * FROM currencies),
+lc AS (SELECT DISTINCT * FROM ledger_chart),
+lp AS (SELECT DISTINCT * FROM ledger_postings),
+counts AS (
+    SELECT 'account_versions' AS table_name, 'required:data_actual_date' AS rule, COUNT(*) FILTER (WHERE data_actual_date IS NULL) AS violations FROM av
+    UNION ALL SELECT 'account_versions', 'required:data_actual_end_date', COUNT(*) FILTER (WHERE data_actual_end_date IS NULL) FROM av
+    UNION ALL SELECT 'account_versions', 'required:account_rk', COUNT(*) FILTER (WHERE account_rk IS NULL) FROM av
+    UNION ALL SELECT 'account_versions', 'required:account_number', COUNT(*) FILTER (WHERE account_number IS NULL) FROM av
+    UNION ALL SELECT 'account_versions', 'required:char_type', COUNT(*) FILTER (WHERE char_type IS NULL) FROM av
+    UNION ALL SELECT 'account_versions', 'required:currency_rk', COUNT(*) FILTER (WHERE currency_rk IS NULL) FROM av
+    UNION ALL SELECT 'account_versions', 'required:currency_code', COUNT(*) FILTER (WHERE currency_code IS NULL) FROM av
+    UNION ALL SELECT 'account_versions', 'length:account_number', COUNT(*) FILTER (WHERE LENGTH(account_number) > 20) FROM av
+    UNION ALL SELECT 'account_versions', 'length:char_type', COUNT(*) FILTER (WHERE LENGTH(char_type) > 1) FROM av
+    UNION ALL SELECT 'account_versions', 'length:currency_code', COUNT(*) FILTER (WHERE LENGTH(currency_code) > 3) FROM av
+    UNION ALL SELECT 'account_versions', 'key', COUNT(*) FROM av WHERE (account_rk, data_actual_date) IN (
+        SELECT (account_rk, data_actual_date) FROM av GROUP BY account_rk, data_actual_date HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'account_versions', 'overlap', COUNT(*) FROM av a WHERE (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= a.data_actual_date) AND EXISTS (
+        SELECT 1 FROM av b WHERE b.account_rk = a.account_rk
+          AND (b.data_actual_date, b.data_actual_end_date, b.account_number, b.char_type, b.currency_rk, b.currency_code)
+              IS DISTINCT FROM (a.data_actual_date, a.data_actual_end_date, a.account_number, a.char_type, a.currency_rk, a.currency_code)
+          AND (b.data_actual_end_date IS NULL OR b.data_actual_end_date >= b.data_actual_date)
+          AND b.data_actual_date <= COALESCE(a.data_actual_end_date, DATE '9999-12-31')
+          AND a.data_actual_date <= COALESCE(b.data_actual_end_date, DATE '9999-12-31'))
+    UNION ALL SELECT 'opening_balances', 'required:on_date', COUNT(*) FILTER (WHERE on_date IS NULL) FROM ob
+    UNION ALL SELECT 'opening_balances', 'required:account_rk', COUNT(*) FILTER (WHERE account_rk IS NULL) FROM ob
+    UNION ALL SELECT 'opening_balances', 'key', COUNT(*) FROM ob WHERE (account_rk, on_date) IN (
+        SELECT (account_rk, on_date) FROM ob GROUP BY account_rk, on_date HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'exchange_rates', 'required:data_actual_date', COUNT(*) FILTER (WHERE data_actual_date IS NULL) FROM er
+    UNION ALL SELECT 'exchange_rates', 'required:currency_rk', COUNT(*) FILTER (WHERE currency_rk IS NULL) FROM er
+    UNION ALL SELECT 'exchange_rates', 'length:code_iso_num', COUNT(*) FILTER (WHERE LENGTH(code_iso_num) > 3) FROM er
+    UNION ALL SELECT 'exchange_rates', 'key', COUNT(*) FROM er WHERE (currency_rk, data_actual_date) IN (
+        SELECT (currency_rk, data_actual_date) FROM er GROUP BY currency_rk, data_actual_date HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'exchange_rates', 'overlap', COUNT(*) FROM er a WHERE (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= a.data_actual_date) AND EXISTS (
+        SELECT 1 FROM er b WHERE b.currency_rk = a.currency_rk
+          AND (b.data_actual_date, b.data_actual_end_date, b.reduced_cource, b.code_iso_num)
+              IS DISTINCT FROM (a.data_actual_date, a.data_actual_end_date, a.reduced_cource, a.code_iso_num)
+          AND (b.data_actual_end_date IS NULL OR b.data_actual_end_date >= b.data_actual_date)
+          AND b.data_actual_date <= COALESCE(a.data_actual_end_date, DATE '9999-12-31')
+          AND a.data_actual_date <= COALESCE(b.data_actual_end_date, DATE '9999-12-31'))
+    UNION ALL SELECT 'currencies', 'required:currency_rk', COUNT(*) FILTER (WHERE currency_rk IS NULL) FROM cu
+    UNION ALL SELECT 'currencies', 'required:data_actual_date', COUNT(*) FILTER (WHERE data_actual_date IS NULL) FROM cu
+    UNION ALL SELECT 'currencies', 'length:currency_code', COUNT(*) FILTER (WHERE LENGTH(currency_code) > 3) FROM cu
+    UNION ALL SELECT 'currencies', 'length:code_iso_char', COUNT(*) FILTER (WHERE LENGTH(code_iso_char) > 3) FROM cu
+    UNION ALL SELECT 'currencies', 'key', COUNT(*) FROM cu WHERE (currency_rk, data_actual_date) IN (
+        SELECT (currency_rk, data_actual_date) FROM cu GROUP BY currency_rk, data_actual_date HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'ledger_chart', 'required:ledger_account', COUNT(*) FILTER (WHERE ledger_account IS NULL) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'required:start_date', COUNT(*) FILTER (WHERE start_date IS NULL) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'length:chapter', COUNT(*) FILTER (WHERE LENGTH(chapter) > 1) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'length:characteristic', COUNT(*) FILTER (WHERE LENGTH(characteristic) > 1) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'length:chapter_name', COUNT(*) FILTER (WHERE LENGTH(chapter_name) > 16) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'length:section_name', COUNT(*) FILTER (WHERE LENGTH(section_name) > 22) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'length:subsection_name', COUNT(*) FILTER (WHERE LENGTH(subsection_name) > 21) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'length:ledger1_account_name', COUNT(*) FILTER (WHERE LENGTH(ledger1_account_name) > 47) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'length:ledger_account_name', COUNT(*) FILTER (WHERE LENGTH(ledger_account_name) > 153) FROM lc
+    UNION ALL SELECT 'ledger_chart', 'key', COUNT(*) FROM lc WHERE (ledger_account, start_date) IN (
+        SELECT (ledger_account, start_date) FROM lc GROUP BY ledger_account, start_date HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'ledger_postings', 'required:oper_date', COUNT(*) FILTER (WHERE oper_date IS NULL) FROM lp
+    UNION ALL SELECT 'ledger_postings', 'required:credit_account_rk', COUNT(*) FILTER (WHERE credit_account_rk IS NULL) FROM lp
+    UNION ALL SELECT 'ledger_postings', 'required:debet_account_rk', COUNT(*) FILTER (WHERE debet_account_rk IS NULL) FROM lp
+)
+SELECT table_name, rule, violations FROM counts WHERE violations > 0

@@ -21,6 +21,7 @@ CASES = {
     "accounts_covering_period": (runs.accounts_covering_period, lambda: Q.load("accounts_covering_period")),
     "distinct_ledger_accounts": (runs.distinct_ledger_accounts, lambda: Q.load("distinct_ledger_accounts")),
     "ledger_lookup": (runs.ledger_lookup, lambda: Q.load("ledger_lookup")),
+    "account_day_spine": (runs.account_day_spine, lambda: Q.load("account_day_spine")),
     "opening_balance_seed": (runs.opening_balance_seed, lambda: Q.load("opening_balance_seed")),
     "balance_backfill": (runs.balance_backfill, lambda: Q.balance_mart_between("2018-01-01", "2018-06-30")),
     "daily_balance": (runs.daily_balance, lambda: Q.balance_mart_on("2018-01-02")),
