@@ -37,8 +37,10 @@ def _error_code(exc: BaseException) -> str:
 
 def write_record(spark: SparkSession, audit_path: str, start, end, message: str,
                  err_code: str | None = None, err_msg: str | None = None) -> None:
-    row = [(uuid.uuid4().hex, start, end, message, err_code, err_msg)]
-    spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path)
+    from ledgerspark.plans.storage import one_row
+
+    row = (uuid.uuid4().hex, start, end, message, err_code, err_msg)
+    one_row(spark, AUDIT_SCHEMA, row).write.mode("append").parquet(audit_path)
 
 
 @contextlib.contextmanager

@@ -144,7 +144,7 @@ def fill_balances_resumable(spark: SparkSession, ledger: Ledger, paths: MartPath
         if (lo, hi) in done:
             continue
         fill_balances(spark, ledger, paths, lo, hi)
-        spark.createDataFrame([(job, lo, hi)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(paths.progress)
+        storage.one_row(spark, PROGRESS_SCHEMA, (job, lo, hi)).write.mode("append").parquet(paths.progress)
         if on_chunk_written is not None:
             on_chunk_written(lo, hi)
 

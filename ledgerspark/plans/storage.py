@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return empty_frame(spark, schema)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame of a DDL schema, built on the JVM side."""
+    return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in _fields(schema)])
 
 
 def by_day_layout(df: DataFrame, day_col: str, start, end, bucket_col: str | None = "account_rk") -> DataFrame:
@@ -99,6 +105,18 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, day_col: s
         df.unpersist()
 
 
+def _fields(schema: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a flat DDL schema; commas inside type parentheses do not split."""
+    parts = re.split(r",\s*(?![^()]*\))", schema)
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
+
+
+def one_row(spark: SparkSession, schema: str, values) -> DataFrame:
+    """A one-row DataFrame built from literals on the JVM side (no Python worker is started)."""
+    cols = [F.lit(v).cast(t).alias(n) for (n, t), v in zip(_fields(schema), values)]
+    return spark.range(1).select(*cols)
+
+
 def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
