@@ -128,6 +128,21 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_by_name(spark: SparkSession, df: DataFrame, path: str, schema: str) -> None:
+    """Append ``df`` to the table at ``path``, matching columns by name and casting to its types.
+
+    Columns the table does not have are refused before anything is written;
+    table columns the frame lacks are written as NULL.
+    """
+    fields = _fields(schema)
+    known = {n for n, _ in fields}
+    unknown = [c for c in df.columns if c not in known]
+    if unknown:
+        raise ValueError(f"columns not in the target table: {unknown}")
+    cols = [(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in fields]
+    df.select(*cols).write.mode("append").parquet(path)
+
+
 def _as_date(v) -> _dt.date:
     if isinstance(v, _dt.date):
         return v
