@@ -147,3 +147,10 @@ def _as_date(v) -> _dt.date:
     if isinstance(v, _dt.date):
         return v
     return _dt.date.fromisoformat(str(v))
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000) -> None:
+    """Append rows to a database table, matched by column name, in batched inserts."""
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    df.write.mode("append").jdbc(url, table, properties=props)

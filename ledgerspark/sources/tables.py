@@ -61,3 +61,18 @@ class LedgerTables:
     @property
     def feed_lines(self) -> DataFrame:
         return self._read(FEED_LINES)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a whole database table with its column names and types.
+
+    For large tables give a numeric ``partition_column`` with bounds so that
+    the read is split over ``num_partitions`` parallel queries.
+    """
+    props = dict(properties or {})
+    if partition_column is not None:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)
