@@ -26,6 +26,7 @@ from pyspark.sql.types import DecimalType
 from ledgerspark.config import as_date
 from ledgerspark.functions.ledger import side_sign
 from ledgerspark.functions.money import MONEY, convert, to_money
+from ledgerspark.operators.accounts import active_version_for_rows
 from ledgerspark.operators.postings import daily_account_sums, distinct_postings, explode_legs, in_range
 from ledgerspark.operators.rates import rate_days, rates_on_date, with_rate
 from ledgerspark.operators.sizing import bounded_broadcast
@@ -176,3 +177,37 @@ def turnover_from_days(days: DataFrame) -> DataFrame:
     """Turnover mart rows out of :func:`ledger_days`."""
     return days.filter("moved").select("on_date", "account_rk", "credit_amount", "credit_amount_rub",
                                        "debet_amount", "debet_amount_rub")
+
+
+def roll_forward_breaks(balance_mart: DataFrame, turnover_mart: DataFrame, clean_accounts: DataFrame,
+                        start, end) -> DataFrame:
+    """Stored balance days in [start, end] that do not follow from the day before.
+
+    For each stored balance row the expected value is the stored balance of
+    the previous day (0 when there is none) plus the signed turnover stored
+    for the day, with the sign of the version active that day. Rows whose
+    stored balance differs are returned with both values; a recomputed
+    turnover day whose later balances were not restated shows up here.
+    """
+    start, end = as_date(start), as_date(end)
+    cur = balance_mart.filter((F.col("on_date") >= F.lit(start)) & (F.col("on_date") <= F.lit(end)))
+    prev = balance_mart.filter((F.col("on_date") >= F.lit(start - _dt.timedelta(days=1)))
+                               & (F.col("on_date") < F.lit(end))).select(
+        "account_rk", F.date_add("on_date", 1).alias("on_date"),
+        F.col("balance_out").alias("prev_out"), F.col("balance_out_rub").alias("prev_rub"))
+    turn = turnover_mart.select("account_rk", "on_date", "credit_amount", "debet_amount",
+                                "credit_amount_rub", "debet_amount_rub")
+    rows = (cur.join(prev, ["account_rk", "on_date"], "left").join(turn, ["account_rk", "on_date"], "left"))
+    rows = active_version_for_rows(rows, clean_accounts, "on_date", ("char_type",))
+    sign = side_sign("char_type")
+    zero = F.lit(0).cast(MONEY)
+    expected = (F.coalesce("prev_out", zero) + sign * (F.coalesce("debet_amount", zero)
+                                                      - F.coalesce("credit_amount", zero))).cast(WIDE)
+    expected_rub = (F.coalesce("prev_rub", zero) + sign * (F.coalesce("debet_amount_rub", zero)
+                                                          - F.coalesce("credit_amount_rub", zero))).cast(WIDE)
+    return (
+        rows.select("on_date", "account_rk", "balance_out", expected.cast(MONEY).alias("expected_out"),
+                    "balance_out_rub", expected_rub.cast(MONEY).alias("expected_rub"))
+        .filter((F.coalesce("balance_out", zero) != F.col("expected_out"))
+                | (F.col("balance_out_rub") != F.col("expected_rub")))
+    )

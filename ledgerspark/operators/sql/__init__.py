@@ -79,3 +79,15 @@ def quality(name: str) -> str:
 QUALITY = ("rate_coverage_gaps", "unmatched_opening_balances", "chart_coverage_gaps", "key_conflicts",
            "version_overlaps", "pad_currency_code", "daily_posting_totals", "late_postings",
            "duplicate_posting_groups", "drop_exact_duplicates", "unknown_account_legs", "constraint_check")
+
+
+def totals_by_chapter(report_days) -> str:
+    """Form 101 totals per period, chapter and side."""
+    return (
+        "SELECT from_date, to_date, chapter, characteristic, COUNT(*) AS ledger_accounts, "
+        "CAST(SUM(balance_in_total) AS DECIMAL(23,8)) AS balance_in_total, "
+        "CAST(SUM(turn_deb_total) AS DECIMAL(23,8)) AS turn_deb_total, "
+        "CAST(SUM(turn_cre_total) AS DECIMAL(23,8)) AS turn_cre_total, "
+        "CAST(SUM(balance_out_total) AS DECIMAL(23,8)) AS balance_out_total "
+        f"FROM ({form_101_range(report_days)}) GROUP BY ALL"
+    )

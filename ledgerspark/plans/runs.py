@@ -483,3 +483,22 @@ def month_close(spark: SparkSession, root: str, report_day=D(2018, 2, 1)) -> Dat
     report = M.read_report(spark, paths).filter(F.col("to_date") == F.lit(end))
     export_report(spark, report, f"{paths.root}/export/dm_f101_round_f.csv", paths.audit)
     return report
+
+
+# ---- checks over the stored marts ---------------------------------------------------------
+
+def balance_roll_forward_check(spark: SparkSession, root: str, start=C.RANGE_START, end=C.RANGE_END) -> DataFrame:
+    """Fill the marts for the range, then list stored balance days that do not roll forward (none expected)."""
+    ledger = _ledger(spark, root)
+    paths = _paths(spark, "balance_roll_forward_check")
+    M.seed_balances(spark, ledger, paths, C.as_date(start) - _dt.timedelta(days=1))
+    M.fill_turnover(spark, ledger, paths, start, end)
+    M.fill_balances(spark, ledger, paths, start, end)
+    return B.roll_forward_breaks(M.read_balance(spark, paths), M.read_turnover(spark, paths),
+                                 ledger.clean_accounts, start, end)
+
+
+def ledger_totals_by_chapter(spark: SparkSession, root: str,
+                             report_days=tuple(D(2018, m, 1) for m in range(2, 8))) -> DataFrame:
+    """Form 101 totals per month, chapter and side."""
+    return REP.totals_by_chapter(form_101_range(spark, root, report_days))

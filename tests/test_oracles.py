@@ -30,6 +30,8 @@ CASES = {
     "form_101_range": (runs.form_101_range, lambda: Q.form_101_range([D(2018, m, 1) for m in range(2, 8)])),
     "form_101_compat": (runs.form_101_compat, lambda: Q.form_101_compat(D(2018, 2, 1), D(2018, 3, 1))),
     "form_101_reconciliation": (runs.form_101_reconciliation, lambda: Q.form_101_reconciliation(D(2018, 2, 1))),
+    "ledger_totals_by_chapter": (runs.ledger_totals_by_chapter,
+                                 lambda: Q.totals_by_chapter([D(2018, m, 1) for m in range(2, 8)])),
 }
 
 

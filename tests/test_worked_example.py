@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import accounts as A
 from ledgerspark.operators import balances as B
@@ -187,3 +188,14 @@ def test_prefix_of_mid_month_account_is_not_reported_and_chart_gap_is_null(spark
     rows = R.form_101(accounts, A.clean_versions(accounts), empty_bal, empty_turn, chart, [D(2018, 2, 1)]).collect()
     assert [(r.ledger_account, r.chapter, r.characteristic, r.balance_out_total) for r in rows] == [
         ("40002", None, None, Decimal("0"))]
+
+
+def test_roll_forward_check_finds_stale_days(example):
+    accounts, postings, rates, balances, _ = example
+    clean, seed, bal, turn = _marts(accounts, postings, rates, balances)
+    mart = seed.unionByName(bal)
+    assert B.roll_forward_breaks(mart, turn, clean, D(2018, 1, 1), D(2018, 1, 31)).count() == 0
+    # The 20 January posting is recomputed away but later balances are not restated.
+    stale_turn = turn.filter(F.col("on_date") != D(2018, 1, 20))
+    breaks = B.roll_forward_breaks(mart, stale_turn, clean, D(2018, 1, 1), D(2018, 1, 31)).collect()
+    assert {(r.on_date, r.account_rk) for r in breaks} == {(D(2018, 1, 20), 1), (D(2018, 1, 20), 2)}
