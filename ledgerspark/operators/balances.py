@@ -142,27 +142,26 @@ def ledger_days(postings: DataFrame | None, clean_accounts: DataFrame, rates: Da
         sign * (F.col("debet_amount") - F.col("credit_amount"))).cast(WIDE)
     delta_rub = F.when(F.col("is_prev"), F.col("prev_rub")).otherwise(
         sign * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))).cast(WIDE)
-    w = Window.partitionBy("account_rk").orderBy("on_date")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = (
-        days.withColumn("delta", delta).withColumn("delta_rub", delta_rub)
-        .withColumn("cum", F.sum("delta").over(upto).cast(WIDE))
-        .withColumn("cum_rub", F.sum("delta_rub").over(upto).cast(WIDE))
-        .withColumn("prev_day", F.lag("on_date").over(w))
-    )
-    run_start = F.col("prev_day").isNull() | (F.datediff("on_date", "prev_day") > 1)
-    days = (
-        days.withColumn("adj", F.when(run_start, (F.col("delta") - F.col("cum")).cast(WIDE)))
-        .withColumn("adj_rub", F.when(run_start, (F.col("delta_rub") - F.col("cum_rub")).cast(WIDE)))
-        .withColumn("adj", F.last("adj", ignorenulls=True).over(upto))
-        .withColumn("adj_rub", F.last("adj_rub", ignorenulls=True).over(upto))
-    )
+    # Runs of consecutive active days are numbered with an integer running
+    # count; the running sums then restart per run. The previous day's stored
+    # balance is a row of its own, so it opens the run that starts on the
+    # range's first day and no other.
+    by_day = Window.partitionBy("account_rk").orderBy("on_date")
+    prev_day = F.lag("on_date").over(by_day)
+    run_start = (prev_day.isNull() | (F.datediff("on_date", prev_day) > 1)).cast("int")
+    days = days.withColumn("delta", delta).withColumn("delta_rub", delta_rub).withColumn("run_start", run_start)
+    days = days.withColumn("run", F.sum("run_start").over(by_day.rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow)))
+    in_run = Window.partitionBy("account_rk", "run").orderBy("on_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    days = (days.withColumn("cum", F.sum("delta").over(in_run))
+            .withColumn("cum_rub", F.sum("delta_rub").over(in_run)))
     return days.filter(~F.col("is_prev")).select(
         "on_date", "account_rk",
         F.col("credit_amount"), F.col("credit_amount_rub"),
         F.col("debet_amount"), F.col("debet_amount_rub"),
-        (F.col("cum") + F.col("adj")).cast(MONEY).alias("balance_out"),
-        (F.col("cum_rub") + F.col("adj_rub")).cast(MONEY).alias("balance_out_rub"),
+        F.col("cum").cast(MONEY).alias("balance_out"),
+        F.col("cum_rub").cast(MONEY).alias("balance_out_rub"),
         ((F.col("credit_amount") != 0) | (F.col("debet_amount") != 0)).alias("moved"),
     )
 
