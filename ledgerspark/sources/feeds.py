@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import CP1251, UTF8, decode_line, is_valid_utf8
-from ledgerspark.operators.sizing import bounded_broadcast
 
 FOLDER_PATTERN = r"batch_([0-9]+)_([0-9]+)/"
 
@@ -80,11 +79,13 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     """Data lines decoded with their file's encoding, with the file's header names attached.
 
     Columns: file_name, feed, line_no, text, header (array of names as decoded).
-    The per-file table is small (one row per file) and is broadcast after a
-    size check.
+    The per-file table has one row per file. It is not counted beforehand,
+    which would scan the raw lines twice: adaptive execution sees its real
+    size after the aggregation and broadcasts it when small, else joins by
+    shuffle with skewed files split.
     """
-    facts = bounded_broadcast(file_facts(lines).select(
-        F.col("file_name").alias("_f"), "encoding", F.split("header", ";", -1).alias("header")))
+    facts = file_facts(lines).select(
+        F.col("file_name").alias("_f"), "encoding", F.split("header", ";", -1).alias("header"))
     data = lines.filter(F.col("line_no") > 1)
     joined = data.join(facts, data["file_name"] == facts["_f"], "inner")
     return joined.select(
