@@ -28,9 +28,9 @@ from tokenizers import Tokenizer
 from ledgerspark.llm import text_blocks as tb
 
 #: Bytes of text that are encoded together. Memory per task is about ten times this.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 #: Words that a worker remembers from earlier blocks.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 #: How the vocabulary's tokenizer splits text without white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -42,6 +42,13 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+def spread(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of ``values`` one after another, and where each begins (with the end of the last)."""
+    count = high - low
+    until = np.concatenate([[0], np.cumsum(count)])
+    return values[np.repeat(low - until[:-1], count) + np.arange(until[-1])], until
+
+
 class PairEncoder:
     """Encodes with a word-level BPE vocabulary file of the ``tokenizers`` library whose words end in a suffix."""
 
@@ -146,11 +153,15 @@ class PairEncoder:
             found = self.pieces(text)
             counts[i] = len(found)
             plain += found
-        raw = [x.encode("utf-8", "surrogateescape") for x in plain]
-        ids, until = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        codes: dict[str, int] = {}
+        code = np.fromiter((codes.setdefault(x, len(codes)) for x in plain), np.int64, len(plain))
+        raw = [x.encode("utf-8", "surrogateescape") for x in codes]
+        ids, at = np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         if raw:
-            ids, until = self.merge(np.frombuffer(b"".join(raw), np.uint8), np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw))))
-        at = np.concatenate([[0], until])[np.concatenate([[0], np.cumsum(counts)])]
+            merged, until = self.merge(np.frombuffer(b"".join(raw), np.uint8), np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw))))
+            until = np.concatenate([[0], until])
+            ids, after = spread(merged, until[code], until[code + 1])
+            at = after[np.concatenate([[0], np.cumsum(counts)])]
         if own:
             parts = [own.get(i, ids[at[i] : at[i + 1]]) for i in range(len(texts))]
             ids, at = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
@@ -172,8 +183,8 @@ class WordMemory:
     def clear(self) -> None:
         self.hashes, self.low, self.high, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def encode(self, column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all words of the texts their entry in this memory, its position for each text's first word, and the entries met."""
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The entry in this memory of every word of the texts, and the number of words before each text (with the total)."""
         data, offsets = tb.text_bytes(column)
         hashes, starts, ends, first = [], [], [], [np.zeros(1, np.int64)]
         for low, high in tb.blocks(offsets):
@@ -185,7 +196,7 @@ class WordMemory:
             ends.append(e + at)
             first.append(f[1:] + first[-1][-1])
         if not hashes:
-            return np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
+            return np.zeros(0, np.int64), np.zeros(1, np.int64)
         distinct, example, entry = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
             self.clear()
@@ -200,8 +211,7 @@ class WordMemory:
             self.low = np.concatenate([self.low, at[:-1] + len(self.ids)])[order]
             self.high = np.concatenate([self.high, at[1:] + len(self.ids)])[order]
             self.hashes, self.ids = every[order], np.concatenate([self.ids, ids])
-        at = np.searchsorted(self.hashes, distinct)
-        return at[entry], np.concatenate(first), at
+        return np.searchsorted(self.hashes, distinct)[entry], np.concatenate(first)
 
 
 @functools.lru_cache(maxsize=1)
@@ -214,10 +224,18 @@ def encoded(column: pa.Array, path: str) -> Iterator[tuple[np.ndarray, np.ndarra
     store = memory(path)
     _, offsets = tb.text_bytes(column)
     for low, high in tb.blocks(offsets, BLOCK_BYTES):
-        entries, first, _ = store.encode(column.slice(low, high - low))
-        begin, count = store.low[entries], (store.high - store.low)[entries]
-        until = np.concatenate([[0], np.cumsum(count)])
-        yield store.ids[np.repeat(begin - until[:-1], count) + np.arange(until[-1])], until[first]
+        entries, first = store.encode(column.slice(low, high - low))
+        ids, until = spread(store.ids, store.low[entries], store.high[entries])
+        yield ids, until[first]
+
+
+def _lists(column: pa.Array, path: str) -> Iterator[pa.Array]:
+    for found, at in encoded(column, path):
+        yield pa.ListArray.from_arrays(at.astype(np.int32), pa.array(found))
+
+
+def _joined(ids: pa.Array, path: str) -> pa.Array:
+    return pc.if_else(ids.is_valid(), pc.binary_join(pa.ListArray.from_arrays(ids.offsets, encoder(path).tokens.take(ids.values)), " "), None)
 
 
 def encode(text: Column | str, vocabulary: str) -> Column:
@@ -231,8 +249,7 @@ def encode(text: Column | str, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [pa.ListArray.from_arrays(at.astype(np.int32), pa.array(found)) for found, at in encoded(batch, vocabulary)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield from _lists(batch, vocabulary)
 
     return ids(text)
 
@@ -243,8 +260,19 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = encoder(vocabulary).tokens
         for batch in batches:
-            yield pc.if_else(batch.is_valid(), pc.binary_join(pa.ListArray.from_arrays(batch.offsets, tokens.take(batch.values)), " "), None)
+            yield _joined(batch, vocabulary)
 
     return texts(ids)
+
+
+def round_trip(text: Column | str, vocabulary: str) -> Column:
+    """``encode`` and ``decode`` in one pass: a struct of ``ids`` and ``decoded``."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for ids in _lists(batch, vocabulary):
+                yield pa.StructArray.from_arrays([ids, _joined(ids, vocabulary)], ["ids", "decoded"])
+
+    return both(text)

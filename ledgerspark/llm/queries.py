@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import bpe, packing, quality
+from ledgerspark.llm import bpe, language, packing, quality, sharding
 
 
 def vocabulary() -> str:
@@ -31,9 +31,8 @@ def held_out(parts: int, remainder: int):
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: number of ids and digests of ids and decoded text."""
-    encoded = table(spark, folder, "documents").select("doc_id", bpe.encode("text", vocabulary()).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode("ids", vocabulary()))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+    encoded = table(spark, folder, "documents").select("doc_id", bpe.round_trip("text", vocabulary()).alias("x")).select("doc_id", "x.*")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -47,3 +46,17 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.ledger(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "ledger.*")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", (~quality.passes("base-1", F.col("failures"))).alias("base_failed"),
                          quality.passes("corpus-1", F.col("failures")).alias("kept"), "failures")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    documents = table(spark, folder, "documents")
+    dictionaries = language.learn(documents.where(~held_out(4, 2)))
+    found = documents.select("doc_id", held_out(4, 2).alias("held_out"), language.identify("text", dictionaries).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.certain")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, with at most 32 MiB of text in a shard."""
+    documents = table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return sharding.assign(documents, ["doc_id"], F.col("n_bytes"), 32 << 20)
