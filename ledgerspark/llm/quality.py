@@ -7,12 +7,13 @@ rules with a version name, is applied later without reading a text again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.columns import let
+
 #: White space between words: space, and tab to carriage return.
 BLANKS = r"[ \t-\r]+"
 
@@ -31,24 +32,19 @@ POLICIES: dict[str, tuple[str, ...]] = {
 }
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _repeated(word: Column, width: int = 8) -> Column:
     """Words that lie in a run of ``width`` words which occurs more than once."""
     hashed = F.transform(word, lambda w: F.xxhash64(w))
-    runs = _let(hashed, lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - width), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(width)])))
+    runs = let(hashed, lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - width), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(width)])))
 
     def covered(run: Column) -> Column:
         ordered = F.sort_array(F.transform(run, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        starts = _let(ordered, lambda s: F.filter(s, lambda x, k: F.coalesce(x["h"] == F.get(s, k + 1)["h"], F.lit(False)) | F.coalesce(
+        starts = let(ordered, lambda s: F.filter(s, lambda x, k: F.coalesce(x["h"] == F.get(s, k + 1)["h"], F.lit(False)) | F.coalesce(
             (k > 0) & (x["h"] == F.get(s, F.greatest(k - 1, F.lit(0)))["h"]), F.lit(False))))
         return F.aggregate(F.sort_array(F.transform(starts, lambda x: x["i"])), F.struct(F.lit(0).alias("n"), F.lit(-width).alias("last")),
                            lambda a, i: F.struct((a["n"] + F.least(i - a["last"], F.lit(width))).alias("n"), i.alias("last")), lambda a: a["n"])
 
-    return F.when(F.size(word) <= width, F.lit(0)).otherwise(_let(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0)).otherwise(covered(r))))
+    return F.when(F.size(word) <= width, F.lit(0)).otherwise(let(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0)).otherwise(covered(r))))
 
 
 def measure(text: Column | str) -> Column:
@@ -56,9 +52,9 @@ def measure(text: Column | str) -> Column:
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     word = F.filter(F.split(text, BLANKS), lambda w: w != "")
     line = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
-    lines = _let(line, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("again")))
+    lines = let(line, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("again")))
     symbols = F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))
-    return _let(lines, lambda x: _let(word, lambda w: F.struct(*[value.cast("long").alias(name) for name, value in {
+    return let(lines, lambda x: let(word, lambda w: F.struct(*[value.cast("long").alias(name) for name, value in {
         "n_words": F.size(w), "word_chars": F.length(F.array_join(w, "")), "n_symbols": symbols, "n_lines": x["all"], "n_dup_lines": x["again"],
         "n_repeat_words": _repeated(w)}.items()])))
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import bpe, language, packing, quality, sharding
+from ledgerspark.llm import bpe, language, language_model, packing, quality, sharding, toxicity
 
 
 def vocabulary() -> str:
@@ -60,3 +60,18 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, with at most 32 MiB of text in a shard."""
     documents = table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return sharding.assign(documents, ["doc_id"], F.col("n_bytes"), 32 << 20)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from four fifths of the labels."""
+    documents = table(spark, folder, "documents")
+    grammar = toxicity.learn(documents, table(spark, folder, "labels").where(~held_out(5, 0)))
+    scored = documents.select("doc_id", held_out(5, 0).alias("held_out"), toxicity.score("text", grammar).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document, learnt from nine tenths of them."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    scored = language_model.score(documents, *language_model.learn(documents.where(~held_out(10, 0))))
+    return scored.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
