@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import bpe, language, language_model, packing, quality, sharding, toxicity
+from ledgerspark.llm import bpe, language, language_model, near_duplicates, packing, quality, sharding, toxicity
 
 
 def vocabulary() -> str:
@@ -75,3 +75,8 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     scored = language_model.score(documents, *language_model.learn(documents.where(~held_out(10, 0))))
     return scored.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document, linked where 85 % of the shingles are shared."""
+    return near_duplicates.groups(table(spark, folder, "documents"), similarity=85)
