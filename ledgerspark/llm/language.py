@@ -70,7 +70,7 @@ def _judge(text: bytes, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[st
     for level in LEVELS:
         sizes = sorted((sum(len(c.compress(text[k : k + BLOCK])) for k in range(0, len(text), BLOCK)), place)
                        for place, c in enumerate(_compressors(dictionaries, level)))
-        gain = 1 - sizes[0][0] / sizes[1][0]
+        gain = 1 - sizes[0][0] / max(1, sizes[1][0])
         if gain >= CLOSE:
             break
     return dictionaries[sizes[0][1]][0], gain

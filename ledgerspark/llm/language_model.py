@@ -187,8 +187,11 @@ def learn(documents: DataFrame) -> tuple[Model, DataFrame]:
                 yield pa.RecordBatch.from_pydict({"hash": np.frombuffer(raw, np.int64), "count": np.frombuffer(number, np.int64)})
 
     words = counts.where(~F.col("pairs")).select("hashes", "counts").mapInArrow(unpack, "hash long, count long")
-    top = words.orderBy(F.desc("count"), "hash").limit(FREQUENT).toPandas()
-    hashes, number = top["hash"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
+    # All words from the lowest power of two at which no more than FREQUENT remain.
+    above = types[0][::-1].cumsum()[::-1]
+    top = words.where(F.col("count") >= 2 ** int(np.searchsorted(-above, -FREQUENT))).toArrow()
+    hashes, number = (top[c].to_numpy() for c in ("hash", "count"))
+    hashes = hashes.view(np.uint64)
     order = np.argsort(hashes)
     total, distinct = int(tokens[0].sum()), int(types[0].sum())
     below = slice(0, least[0])
