@@ -7,6 +7,7 @@ rules with a version name, is applied later without reading a text again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,14 @@ from ledgerspark.llm.columns import let
 #: White space between words: space, and tab to carriage return.
 BLANKS = r"[ \t-\r]+"
 
-#: Rules in the order of their bits. A rule's condition says when a document fails it.
-RULES: dict[str, str] = {
-    "few_words": "n_words < 20",
-    "repeated_words": "100 * n_repeat_words > 30 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "2 * n_dup_lines > n_lines",
-    "word_length": "word_chars > 12 * n_words OR word_chars < 2 * n_words",
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+#: Rules in the order of their bits. A rule says of the measurements when a document fails it.
+RULES: dict[str, Callable[[Column], Column]] = {
+    "few_words": lambda m: m["n_words"] < 20,
+    "repeated_words": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
+    "word_length": lambda m: (m["word_chars"] > 12 * m["n_words"]) | (m["word_chars"] < 2 * m["n_words"]),
 }
 #: Rules that a document must pass, by version of the policy.
 POLICIES: dict[str, tuple[str, ...]] = {
@@ -64,14 +66,9 @@ def ledger(documents: DataFrame, text: str = "text", into: str = "ledger") -> Da
 
     The other columns stay as they are, except that a column called ``into`` is replaced.
     """
-    measured = documents.withColumn(into, measure(F.col(text)))
-    bits = [F.when(F.expr(_qualified(rule, into)), F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, rule in enumerate(RULES.values())]
-    return measured.withColumn(into, F.col(into).withField("failures", reduce(lambda a, b: a.bitwiseOR(b), bits)))
-
-
-def _qualified(rule: str, ledger_column: str) -> str:
-    """A rule's condition with its measurements taken from the ledger."""
-    return " ".join(f"`{ledger_column}`.{x}" if x.startswith(("n_", "word_")) else x for x in rule.split(" "))
+    bits = lambda m: reduce(lambda a, b: a.bitwiseOR(b), [F.when(fails(m), F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, fails in enumerate(RULES.values())])
+    # One expression that is computed once, also where Spark moves it into a filter.
+    return documents.withColumn(into, let(measure(F.col(text)), lambda m: F.struct(*[m[name].alias(name) for name in MEASURES], bits(m).alias("failures"))))
 
 
 def mask(rules: tuple[str, ...]) -> int:
