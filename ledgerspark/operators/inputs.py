@@ -35,6 +35,12 @@ class Ledger:
     def with_postings(self, postings: DataFrame) -> "Ledger":
         return replace(self, postings=postings)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The delivered tables by name, without those that are absent."""
+        named = {"account_versions": self.accounts, "opening_balances": self.balances, "exchange_rates": self.rates,
+                 "currencies": self.currencies, "ledger_chart": self.chart, "ledger_postings": self.postings}
+        return {name: df for name, df in named.items() if df is not None}
+
     @property
     def clean_accounts(self) -> DataFrame:
         return clean_versions(self.accounts)

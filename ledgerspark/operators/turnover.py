@@ -51,13 +51,15 @@ def posting_legs_on_active_accounts(postings: DataFrame, clean_accounts: DataFra
 
 def inactive_legs(postings: DataFrame, clean_accounts: DataFrame) -> DataFrame:
     """Legs that turnover drops, counted and summed per day and side."""
-    legs = explode_legs(distinct_postings(postings))
+    # Summed per account first, so that a busy account sends few rows to the join.
+    legs = explode_legs(distinct_postings(postings)).groupBy("oper_date", "account_rk", "side").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("amount").alias("amount"))
     v = clean_accounts.select(F.col("account_rk").alias("_v_account"), F.col("data_actual_date").alias("_v_start"),
                               F.col("data_actual_end_date").alias("_v_end"))
     cond = ((legs["account_rk"] == v["_v_account"]) & (legs["oper_date"] >= v["_v_start"])
             & (legs["oper_date"] <= v["_v_end"]))
     dropped = legs.join(v, cond, "left_anti")
     return dropped.groupBy("oper_date", "side").agg(
-        F.count(F.lit(1)).alias("legs"),
-        F.coalesce(F.sum(F.coalesce(F.col("amount"), F.lit(0).cast(MONEY))), F.lit(0)).cast(MONEY).alias("amount"),
+        F.sum("legs").alias("legs"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("amount"),
     )

@@ -50,7 +50,7 @@ def audited(spark: SparkSession, audit_path: str, message: str):
     try:
         yield
     except Exception as exc:
-        write_record(spark, audit_path, start, _now(), message, _error_code(exc), str(exc)[:4000])
+        write_record(spark, audit_path, start, _now(), message, _error_code(exc), str(exc))
         raise
     write_record(spark, audit_path, start, _now(), message)
 

@@ -9,6 +9,7 @@ rows.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from ledgerspark.config import SEED_DAY, as_date, report_period
 from ledgerspark.operators.balances import BALANCE_COLUMNS, balances, opening_seed
 from ledgerspark.operators.inputs import Ledger
+from ledgerspark.operators.quality import constraint_check
 from ledgerspark.operators.report import REPORT_COLUMNS, form_101
 from ledgerspark.operators.turnover import TURNOVER_COLUMNS, turnover
 from ledgerspark.plans import storage
 from ledgerspark.plans.audit import audited
+from ledgerspark.plans.workspace import cut
 
 TURNOVER_SCHEMA = ("on_date date, account_rk bigint, credit_amount decimal(23,8), "
                    "credit_amount_rub decimal(23,8), debet_amount decimal(23,8), debet_amount_rub decimal(23,8)")
@@ -80,6 +83,15 @@ def fill_turnover(spark: SparkSession, ledger: Ledger, paths: MartPaths, start,
         storage.replace_days(spark, df.select(*TURNOVER_COLUMNS), paths.turnover, start, end)
 
 
+def refill_turnover(spark: SparkSession, ledger: Ledger, paths: MartPaths, days) -> None:
+    """Recompute turnover for the listed days only, e.g. those that a late delivery touches."""
+    days = sorted(as_date(d) for d in days)
+    with audited(spark, paths.audit, f"turnover {', '.join(map(str, days))} -> {TURNOVER_TABLE}"):
+        touched = ledger.postings.filter(F.col("oper_date").isin(days))
+        df = turnover(touched, ledger.clean_accounts, ledger.rates, days[0], days[-1])
+        storage.replace_partitions(spark, df.select(*TURNOVER_COLUMNS), paths.turnover, "on_date", days)
+
+
 def seed_balances(spark: SparkSession, ledger: Ledger, paths: MartPaths, seed_day=SEED_DAY) -> None:
     """Replace the snapshot day in the balance mart with the opening seed."""
     seed_day = as_date(seed_day)
@@ -91,7 +103,7 @@ def seed_balances(spark: SparkSession, ledger: Ledger, paths: MartPaths, seed_da
 def _previous(spark: SparkSession, paths: MartPaths, day: _dt.date) -> DataFrame:
     """Stored balances of one day, with lineage cut so the mart can be overwritten after."""
     prev = read_balance(spark, paths).filter(F.col("on_date") == F.lit(day))
-    return prev.checkpoint(eager=True)
+    return cut(prev)
 
 
 def fill_balances(spark: SparkSession, ledger: Ledger, paths: MartPaths, start, end,
@@ -121,30 +133,29 @@ def _chunks(start: _dt.date, end: _dt.date, days: int):
         cur = last + _dt.timedelta(days=1)
 
 
-PROGRESS_SCHEMA = "job string, chunk_start date, chunk_end date"
+PROGRESS_SCHEMA = "job string, run_id string, written_to date, finished boolean"
 
 
 def fill_balances_resumable(spark: SparkSession, ledger: Ledger, paths: MartPaths, start, end,
                             chunk_days: int = 31, on_chunk_written=None) -> None:
     """Balance backfill in chunks that survives being stopped at any point.
 
-    After a chunk's days are written, a completion record is appended to the
-    progress table. A restart skips chunks with a record and redoes the first
-    one without, starting from the stored balances of the day before it; a
-    chunk stopped mid-write is simply overwritten. ``on_chunk_written`` is
-    called after each completion record, e.g. to report progress.
+    After a chunk's days are written, their last day is appended to the progress
+    table. A restart goes on with the day after the last recorded one, from its
+    stored balances; a chunk stopped mid-write is simply overwritten. Once the
+    range is finished, the next call computes all of it anew. ``on_chunk_written``
+    is called after each progress record, e.g. to report progress.
     """
     start, end = as_date(start), as_date(end)
     job = f"balance:{start}:{end}"
-    done = set()
-    if storage.exists(spark, paths.progress):
-        done = {(r.chunk_start, r.chunk_end) for r in
-                spark.read.schema(PROGRESS_SCHEMA).parquet(paths.progress).filter(F.col("job") == job).collect()}
-    for lo, hi in _chunks(start, end, chunk_days):
-        if (lo, hi) in done:
-            continue
+    stopped = (storage.read_or_empty(spark, paths.progress, PROGRESS_SCHEMA).filter(F.col("job") == job)
+               .groupBy("run_id").agg(F.max("written_to").alias("written_to"), F.bool_or("finished").alias("finished"))
+               .filter(~F.col("finished")).first())
+    run_id = stopped.run_id if stopped else uuid.uuid4().hex
+    first = stopped.written_to + _dt.timedelta(days=1) if stopped else start
+    for lo, hi in _chunks(first, end, chunk_days):
         fill_balances(spark, ledger, paths, lo, hi)
-        storage.one_row(spark, PROGRESS_SCHEMA, (job, lo, hi)).write.mode("append").parquet(paths.progress)
+        storage.append(storage.one_row(spark, PROGRESS_SCHEMA, (job, run_id, hi, hi == end)), paths.progress)
         if on_chunk_written is not None:
             on_chunk_written(lo, hi)
 
@@ -163,21 +174,35 @@ def fill_report(spark: SparkSession, ledger: Ledger, paths: MartPaths, report_da
                       read_turnover(spark, paths), ledger.chart, report_days, compat=compat)
         if compat:
             earlier = read_report(spark, paths).filter(~F.col("to_date").isin(*ends)).select("ledger_account")
-            earlier = earlier.distinct().checkpoint(eager=True)
+            earlier = cut(earlier.distinct())
             df = df.join(earlier, "ledger_account", "left_anti")
         storage.replace_partitions(spark, df.select(*REPORT_COLUMNS), paths.report, "to_date", ends)
 
 
-def close_month(spark: SparkSession, ledger: Ledger, paths: MartPaths, report_day, seed_day=SEED_DAY) -> None:
+def refuse_violations(spark: SparkSession, ledger: Ledger, paths: MartPaths) -> None:
+    """Raise, and log, if the delivered tables break a staging rule (see ``constraint_check``)."""
+    with audited(spark, paths.audit, "check delivered tables"):
+        found = constraint_check(ledger.tables()).collect()  # at most a row per table and rule
+        if found:
+            raise ValueError("delivered tables break rules: " + ", ".join(
+                f"{r.table_name} {r.rule} ({r.violations} rows)" for r in found))
+
+
+def close_month(spark: SparkSession, ledger: Ledger, paths: MartPaths, report_day, seed_day=SEED_DAY,
+                accept_violations: bool = False) -> None:
     """Seed (when the period starts after the snapshot day), turnover, balances and form 101.
 
     Each step runs only if the previous one succeeded; a failing step is
-    audited and re-raised, which stops the later steps.
+    audited and re-raised, which stops the later steps. Nothing is written if
+    the delivered tables break a staging rule, unless ``accept_violations``:
+    then the marts follow the documented treatment of conflicting rows.
     """
+    if not accept_violations:
+        refuse_violations(spark, ledger, paths)
     start, end, opening = report_period(report_day)
     seed_day = as_date(seed_day)
     if opening == seed_day:
         seed_balances(spark, ledger, paths, seed_day)
     fill_turnover(spark, ledger, paths, start, end)
-    fill_balances(spark, ledger, paths, start, end)
+    fill_balances(spark, ledger, paths, start, end, from_turnover_mart=True)
     fill_report(spark, ledger, paths, [report_day])

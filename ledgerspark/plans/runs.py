@@ -159,8 +159,8 @@ def balance_backfill(spark: SparkSession, root: str, start=C.RANGE_START, end=C.
     """Seed and roll the balance mart over a range in one plan; return the range."""
     ledger = _ledger(spark, root)
     paths = _paths(spark, "balance_backfill")
-    M.seed_balances(spark, ledger, paths, C.as_date(start) - _dt.timedelta(days=1))
-    M.fill_balances(spark, ledger, paths, start, end)
+    M.seed_balances(spark, ledger, paths)
+    M.fill_balances(spark, ledger, paths, C.SEED_DAY + _dt.timedelta(days=1), end)
     return _between(M.read_balance(spark, paths), "on_date", start, end)
 
 
@@ -172,16 +172,17 @@ def balance_backfill_restart(spark: SparkSession, root: str, start=C.RANGE_START
     """Stop a chunked backfill after its first chunk, resume it, and return the finished range."""
     ledger = _ledger(spark, root)
     paths = _paths(spark, "balance_backfill_restart")
-    M.seed_balances(spark, ledger, paths, C.as_date(start) - _dt.timedelta(days=1))
+    M.seed_balances(spark, ledger, paths)
+    first = C.SEED_DAY + _dt.timedelta(days=1)
 
     def stop(lo, hi):
         raise _Stop(f"stopped after {hi}")
 
     try:
-        M.fill_balances_resumable(spark, ledger, paths, start, end, on_chunk_written=stop)
+        M.fill_balances_resumable(spark, ledger, paths, first, end, on_chunk_written=stop)
     except _Stop:
         pass
-    M.fill_balances_resumable(spark, ledger, paths, start, end)
+    M.fill_balances_resumable(spark, ledger, paths, first, end)
     return _between(M.read_balance(spark, paths), "on_date", start, end)
 
 
@@ -219,7 +220,7 @@ def _report(spark: SparkSession, root: str, label: str, report_days, compat: boo
     M.seed_balances(spark, ledger, paths, C.SEED_DAY)
     first = C.SEED_DAY + _dt.timedelta(days=1)
     M.fill_turnover(spark, ledger, paths, min(start, first), end)
-    M.fill_balances(spark, ledger, paths, first, end)
+    M.fill_balances(spark, ledger, paths, first, end, from_turnover_mart=True)
     for d in ([[d] for d in report_days] if compat else [list(report_days)]):
         M.fill_report(spark, ledger, paths, d, compat=compat)
     return paths
@@ -251,18 +252,8 @@ def form_101_reconciliation(spark: SparkSession, root: str, report_day=D(2018, 2
 
 # ---- data quality -------------------------------------------------------------------
 
-def _typed_tables(spark: SparkSession, root: str, with_postings: bool = False) -> dict:
-    ledger = _ledger(spark, root)
-    tables = {
-        "account_versions": ledger.accounts,
-        "opening_balances": ledger.balances,
-        "exchange_rates": ledger.rates,
-        "currencies": ledger.currencies,
-        "ledger_chart": ledger.chart,
-    }
-    if with_postings:
-        tables["ledger_postings"] = ledger.postings
-    return tables
+def _dimensions(spark: SparkSession, root: str) -> dict:
+    return {name: df for name, df in _ledger(spark, root).tables().items() if name != "ledger_postings"}
 
 
 def rate_coverage_gaps(spark: SparkSession, root: str, start=C.RANGE_START, end=C.RANGE_END) -> DataFrame:
@@ -293,21 +284,21 @@ def key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Keys delivered with two or more different rows."""
     from ledgerspark.operators.quality import key_conflicts as conflicts
 
-    return conflicts(_typed_tables(spark, root))
+    return conflicts(_dimensions(spark, root))
 
 
 def version_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Overlapping account versions and rate intervals."""
     from ledgerspark.operators.quality import version_overlaps as overlaps
 
-    return overlaps(_typed_tables(spark, root))
+    return overlaps(_dimensions(spark, root))
 
 
 def constraint_check(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the staging rules per table and rule."""
     from ledgerspark.operators.quality import constraint_check as check
 
-    return check(_typed_tables(spark, root, with_postings=True))
+    return check(_ledger(spark, root).tables())
 
 
 def pad_currency_code(spark: SparkSession, root: str) -> DataFrame:
@@ -478,7 +469,7 @@ def month_close(spark: SparkSession, root: str, report_day=D(2018, 2, 1)) -> Dat
 
     ledger = _ledger(spark, root)
     paths = _paths(spark, "month_close")
-    M.close_month(spark, ledger, paths, report_day)
+    M.close_month(spark, ledger, paths, report_day, accept_violations=True)
     end = C.report_period(report_day)[1]
     report = M.read_report(spark, paths).filter(F.col("to_date") == F.lit(end))
     export_report(spark, report, f"{paths.root}/export/dm_f101_round_f.csv", paths.audit)

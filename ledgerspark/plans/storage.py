@@ -51,20 +51,14 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in _fields(schema)])
 
 
-def by_day_layout(df: DataFrame, day_col: str, start, end, bucket_col: str | None = "account_rk") -> DataFrame:
+def by_day_layout(df: DataFrame, day_col: str) -> DataFrame:
     """Cluster rows by day before a day-partitioned write.
 
     Without it every task writes a file into every day it holds, giving
-    tasks x days small files. Each day is spread over a few hash buckets of
-    ``bucket_col`` so that one day never has to fit into one task: the
-    number of buckets per day follows the session's shuffle parallelism.
+    tasks x days small files. Adaptive execution merges small days into one
+    task and splits a day that is too large for one.
     """
-    days = max(1, (_as_date(end) - _as_date(start)).days + 1)
-    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    buckets = max(1, parallelism // days)
-    if bucket_col is None or buckets == 1 or bucket_col not in df.columns:
-        return df.repartition(day_col)
-    return df.repartition(day_col, F.pmod(F.xxhash64(bucket_col), F.lit(buckets)))
+    return df.hint("rebalance", day_col)
 
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str, start, end, day_col: str = "on_date") -> None:
@@ -85,10 +79,10 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, day_col: s
     """
     values = sorted({_as_date(v) for v in values})
     wanted = F.col(day_col).isin(*values)
-    df = by_day_layout(df.filter(wanted), day_col, values[0], values[-1])
+    df = by_day_layout(df.filter(wanted), day_col)
     before = set()
     if exists(spark, path):
-        before = {r[0] for r in spark.read.parquet(path).filter(wanted).select(day_col).distinct().collect()}
+        before = {r[0] for r in spark.read.schema(df.schema).parquet(path).filter(wanted).select(day_col).distinct().collect()}
     if not before:
         with dynamic_overwrite(df.sparkSession):
             df.write.mode("overwrite").partitionBy(day_col).parquet(path)

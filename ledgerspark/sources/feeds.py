@@ -40,11 +40,11 @@ def feed_name(file_name) -> "F.Column":
 
 
 def folder_order(file_name) -> "F.Column":
-    """Delivery order of a file's folder ``batch_GG_N``: (N, GG) as a sortable struct."""
+    """Delivery order of a file's folder ``batch_GG_N``: (N, GG) as a sortable struct. Files elsewhere have nulls, which sort first."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     return F.struct(
-        F.regexp_extract(c, FOLDER_PATTERN, 2).cast("int").alias("n"),
-        F.regexp_extract(c, FOLDER_PATTERN, 1).cast("int").alias("gg"),
+        F.regexp_extract(c, FOLDER_PATTERN, 2).try_cast("int").alias("n"),
+        F.regexp_extract(c, FOLDER_PATTERN, 1).try_cast("int").alias("gg"),
     )
 
 
