@@ -21,6 +21,11 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
+def on_balances(name: str) -> str:
+    """A statement that reads the balance mart."""
+    return load(name).replace("@BALANCE_MART@", _strip_comments(load("balance_mart")))
+
+
 def balance_mart_on(day: str) -> str:
     """Balance mart rows of one day."""
     return f"SELECT * FROM ({_strip_comments(load('balance_mart'))}) WHERE on_date = DATE '{day}'"

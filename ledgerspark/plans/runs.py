@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerspark import config as C
 from ledgerspark.functions.money import RATE
 from ledgerspark.operators import accounts as A
+from ledgerspark.operators import analysis as AN
 from ledgerspark.operators import balances as B
 from ledgerspark.operators import postings as P
 from ledgerspark.operators import rates as R
@@ -201,12 +202,42 @@ def balance_on_date(spark: SparkSession, root: str, day=D(2018, 3, 31)) -> DataF
     return rows.filter(F.col("on_date") == F.lit(day))
 
 
+def _balance_rows(ledger: Ledger) -> DataFrame:
+    """Balances of the seed day and of every day of the standard range."""
+    seed = B.opening_seed(ledger.balances, ledger.clean_accounts, ledger.rates, C.SEED_DAY)
+    rows = B.balances(ledger.postings, ledger.clean_accounts, ledger.rates, C.RANGE_START, C.RANGE_END, seed)
+    return seed.unionByName(rows)
+
+
 def balance_listing(spark: SparkSession, root: str) -> DataFrame:
     """The balance mart, seed day included, ordered by date then account."""
+    return _balance_rows(_ledger(spark, root)).orderBy(F.asc_nulls_last("on_date"), F.asc_nulls_last("account_rk"))
+
+
+# ---- analysis of balances and postings ---------------------------------------------
+
+def account_statements(spark: SparkSession, root: str, start=C.RANGE_START, end=C.RANGE_END) -> DataFrame:
+    """Every posting leg of every active account, with the account's balances of the day."""
     ledger = _ledger(spark, root)
-    seed = B.opening_seed(ledger.balances, ledger.clean_accounts, ledger.rates, C.SEED_DAY)
-    rows = B.balances(ledger.postings, ledger.clean_accounts, ledger.rates, C.RANGE_START, C.RANGE_END, seed)
-    return seed.unionByName(rows).orderBy(F.asc_nulls_last("on_date"), F.asc_nulls_last("account_rk"))
+    return AN.account_statements(ledger.postings, _balance_rows(ledger), start, end)
+
+
+def ledger_correspondence(spark: SparkSession, root: str) -> DataFrame:
+    """Roubles posted from each debited to each credited ledger account, per month."""
+    ledger = _ledger(spark, root)
+    return AN.ledger_correspondence(ledger.postings, ledger.clean_accounts, ledger.rates)
+
+
+def fx_revaluation(spark: SparkSession, root: str, report_days=tuple(D(2018, m, 1) for m in range(2, 8))) -> DataFrame:
+    """Foreign-currency balances at month end, valued at the day's rate."""
+    ledger = _ledger(spark, root)
+    return AN.revaluation(_balance_rows(ledger), ledger.clean_accounts, ledger.rates, [C.report_period(d)[1] for d in report_days])
+
+
+def open_currency_position(spark: SparkSession, root: str, start=C.RANGE_START, end=C.RANGE_END) -> DataFrame:
+    """Assets less liabilities per foreign currency and day."""
+    ledger = _ledger(spark, root)
+    return AN.open_position(_balance_rows(ledger), ledger.clean_accounts, ledger.rates, ledger.currencies, start, end)
 
 
 # ---- form 101 ----------------------------------------------------------------------
@@ -434,6 +465,14 @@ def load_rates(spark: SparkSession, root: str) -> DataFrame:
     return _load_one(spark, root, "md_exchange_rate_d")
 
 
+def constrained_load(spark: SparkSession, root: str) -> DataFrame:
+    """Store the delivered tables that keep their rules and refuse the others; one row per table."""
+    from ledgerspark.plans.loading import load_tables
+
+    paths = _paths(spark, "constrained_load")
+    return load_tables(spark, _ledger(spark, root).tables(), f"{paths.root}/tables", paths.audit)
+
+
 def load_ledger_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Stage the chart-of-accounts feed."""
     return _load_one(spark, root, "md_ledger_account_s")
