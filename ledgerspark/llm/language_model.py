@@ -1,10 +1,9 @@
-"""A word language model whose counts lie in a Bloom filter of fixed size.
+"""A word language model with exact counts of words and of pairs of neighbouring words.
 
-Words and pairs of neighbouring words are counted over the whole corpus. A
-count is quantised to its power of two, and a word seen about 2**k times is
-entered at levels 0 to k. Asking for one level after another until a level is
-missing gives the count back, so the filter needs no keys. It is built in
-segments by many tasks and is small enough to be sent to every worker.
+Each block of texts sends its counts to the segments of the hash space, and each
+segment answers with the sums over the corpus, in the order of the hashes. So all
+words and pairs take part, however large the corpus is, and no machine holds more
+than a few segments and blocks at a time.
 """
 
 from __future__ import annotations
@@ -13,23 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.llm import text_blocks as tb
 from ledgerspark.plans.workspace import checkpoint_dir
 
 #: The end of a text, which also stands before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Size of the filter, and bits for each entry; rarer words and pairs are left out if they would not fit.
-FILTER_BYTES, BITS_PER_ENTRY = 32 << 20, 10
-#: Bits that an entry sets, levels there can be, and the share of word pairs in the mixture.
-PROBES, LEVELS, PAIR_SHARE = 3, 48, 0.2
-#: Words whose exact counts every worker gets for the reference score; other words are joined.
-FREQUENT = 1 << 18
-#: Bytes of text that are counted together.
-COUNT_BYTES = 16 << 20
+#: The share of word pairs in the mixture.
+PAIR_SHARE = 0.2
+#: Bytes of text that are counted or scored together.
+BLOCK_BYTES = 16 << 20
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,194 +45,107 @@ def _pairs(token: np.ndarray) -> np.ndarray:
     return tb.mix(before * np.uint64(7) + token)
 
 
-def _count(documents: DataFrame, segments: int) -> DataFrame:
-    """Counts by segment of the hashes: rows of (segment, pairs, hashes, counts) with arrays as bytes. Pairs seen once are left out."""
-    shift = np.uint64(64 - (segments.bit_length() - 1))
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in tb.gather(batches, "text", COUNT_BYTES):
-            token, _ = _tokens(block["text"])
-            for pairs, values in ((False, token), (True, _pairs(token))):
-                found, counts = np.unique(values, return_counts=True)
-                cuts = np.searchsorted(found >> shift, np.arange(segments + 1)).tolist()
-                rows = [(k, found[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-                yield pa.RecordBatch.from_pydict({"segment": pa.array([r[0] for r in rows], pa.int32()), "pairs": [pairs] * len(rows),
-                                                  "hashes": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
-
-    def merge(key: tuple, group: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), "<u4")
-        order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order].astype(np.int64)
-        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        hashes, counts = hashes[starts], np.add.reduceat(counts, starts)
-        if key[1].as_py():
-            hashes, counts = hashes[counts > 1], counts[counts > 1]
-        return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "pairs": [key[1].as_py()], "hashes": pa.array([hashes.tobytes()], pa.binary()),
-                         "counts": pa.array([counts.tobytes()], pa.binary())})
-
-    schema = "segment int, pairs boolean, hashes binary, counts binary"
-    return documents.select("text").mapInArrow(local, schema).groupBy("segment", "pairs").applyInArrow(merge, schema)
-
-
-def _levels(counts: np.ndarray) -> np.ndarray:
-    """The power of two of each count."""
-    return np.frexp(counts.astype(float))[1] - 1
-
-
-def _bits(hashes: np.ndarray, level: np.ndarray | int, segment_bits: int, size: int) -> np.ndarray:
-    """The filter's bits for each hash at a level; all lie in the segment that the hash begins with."""
-    spread = tb.mix(hashes + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
-    segment = (hashes >> np.uint64(64 - segment_bits)) * np.uint64(size)
-    return np.stack([segment + ((spread >> np.uint64(21 * k)) & np.uint64(0x1FFFFF)) * np.uint64(size) // np.uint64(1 << 21) for k in range(PROBES)])
-
-
-class Model:
-    """The filter and the few totals that turn its counts into probabilities."""
-
-    def __init__(self, bits: Broadcast, frequent: Broadcast, segment_bits: int, totals: dict[str, float]):
-        self.bits, self.frequent, self.segment_bits, self.totals = bits, frequent, segment_bits, totals
-
-    def levels(self, hashes: np.ndarray) -> np.ndarray:
-        """The highest level at which each hash is found, -1 if at none."""
-        held = np.frombuffer(self.bits.value, np.uint8)
-        size = len(held) * 8 >> self.segment_bits
-        found, open_ = np.full(len(hashes), -1), np.arange(len(hashes))
-        for level in range(LEVELS):
-            at = _bits(hashes[open_], level, self.segment_bits, size)
-            open_ = open_[((held[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)]
-            if not len(open_):
-                break
-            found[open_] = level
-        return found
-
-    def log_probabilities(self, token: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
-        t = self.totals
-        words, at = np.unique(np.concatenate([[END], token]), return_inverse=True)
-        level = self.levels(words)
-        # A word of the filter counts one and a half times its power of two; the others share the rest evenly.
-        word = np.where(level >= 0, (1 - t["rest"]) * 1.5 * 2.0**level / t["mass"], t["rest"] / t["others"])
-        pairs, pair_at = np.unique(_pairs(token), return_inverse=True)
-        pair_level = self.levels(pairs)[pair_at]
-        before = level[at[:-1]]
-        # Counts of pairs are rounded down and those of the word before up, so that the shares never exceed one.
-        share = np.where((pair_level >= 0) & (before >= 0), np.minimum(1.0, 2.0 ** (pair_level - before - 1.0)), 0.0)
-        return np.log10(PAIR_SHARE * share + (1 - PAIR_SHARE) * word[at[1:]])
-
-
-def _plan(word_levels: np.ndarray, pair_levels: np.ndarray) -> tuple[int, int]:
-    """The lowest level of words and of pairs whose entries fit into the filter; pairs make room first."""
-    room = FILTER_BYTES * 8 // BITS_PER_ENTRY
-    size = lambda levels, least: int(sum(n * (k + 1) for k, n in enumerate(levels.tolist()) if k >= least))
-    for least in range(LEVELS):
-        for pair_least in range(max(1, least), LEVELS + 1):
-            if size(word_levels, least) + size(pair_levels, pair_least) <= room:
-                return least, pair_least
-            if size(word_levels, least) > room:
-                break
-    return LEVELS, LEVELS
-
-
-def learn(documents: DataFrame) -> tuple[Model, DataFrame]:
-    """A model of the texts of ``documents``, and the exact count of every word as (hash, count).
-
-    Words are those of ``text_blocks`` with A-Z in lower case; each text ends in
-    one more token. A null text has that token alone. Without documents every
-    token is unknown.
-    """
-    spark = documents.sparkSession
-    checkpoint_dir(spark)
-    segment_bits = min(12, (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
-    counts = _count(documents, 1 << segment_bits).checkpoint()
+def _distinct(token: np.ndarray) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """For words and then for pairs: whether they are pairs, the sorted distinct hashes, and where each token's is."""
+    for pairs, values in ((False, token), (True, _pairs(token))):
+        yield pairs, *np.unique(values, return_inverse=True)
 
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pairs, raw in zip(batch["pairs"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                values = np.frombuffer(raw, np.int64)
-                level = _levels(values)
-                yield pa.RecordBatch.from_pydict({"pairs": [pairs] * LEVELS, "level": np.arange(LEVELS), "n": np.bincount(level, minlength=LEVELS),
-                                                  "tokens": np.bincount(level, values, LEVELS).astype(np.int64)})
-
-    rows = counts.select("pairs", "counts").mapInArrow(histogram, "pairs boolean, level long, n long, tokens long").groupBy("pairs", "level").agg(
-        F.sum("n").alias("n"), F.sum("tokens").alias("tokens")).collect()  # at most two rows for each level
-    types, tokens = np.zeros((2, LEVELS), np.int64), np.zeros((2, LEVELS), np.int64)
-    for row in rows:
-        types[int(row.pairs), row.level], tokens[int(row.pairs), row.level] = row.n, row.tokens
-    least = _plan(types[0], types[1])
-    size = FILTER_BYTES * 8 >> segment_bits
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for segment, pairs, raw, number in zip(*(batch[c].to_pylist() for c in ("segment", "pairs", "hashes", "counts")), strict=True):
-                hashes, level = np.frombuffer(raw, np.uint64), _levels(np.frombuffer(number, np.int64))
-                hashes, level = hashes[level >= least[pairs]], level[level >= least[pairs]]
-                held = np.zeros(size, bool)
-                for k in range(int(level.max(initial=-1)) + 1):
-                    held[(_bits(hashes[level >= k], k, segment_bits, size) - np.uint64(segment * size)).ravel()] = True
-                yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "bits": pa.array([np.packbits(held, bitorder="little").tobytes()], pa.binary())})
-
-    held = np.zeros((1 << segment_bits, size // 8), np.uint8)
-    for row in counts.mapInArrow(fill, "segment int, bits binary").toLocalIterator():  # FILTER_BYTES for words and for pairs
-        held[row.segment] |= np.frombuffer(row.bits, np.uint8)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for raw, number in zip(batch["hashes"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                yield pa.RecordBatch.from_pydict({"hash": np.frombuffer(raw, np.int64), "count": np.frombuffer(number, np.int64)})
-
-    words = counts.where(~F.col("pairs")).select("hashes", "counts").mapInArrow(unpack, "hash long, count long")
-    # All words from the lowest power of two at which no more than FREQUENT remain.
-    above = types[0][::-1].cumsum()[::-1]
-    top = words.where(F.col("count") >= 2 ** int(np.searchsorted(-above, -FREQUENT))).toArrow()
-    hashes, number = (top[c].to_numpy() for c in ("hash", "count"))
-    hashes = hashes.view(np.uint64)
-    order = np.argsort(hashes)
-    total, distinct = int(tokens[0].sum()), int(types[0].sum())
-    below = slice(0, least[0])
-    once = words.where("count = 1").count()
-    # Words that are not in the filter get the tokens of those left out and, for words never seen, as many as words seen once.
-    rest = min(0.5, (int(tokens[0][below].sum()) + once + 1) / (total + 1))
-    mass = float(sum(n * 1.5 * 2.0**k for k, n in enumerate(types[0].tolist()) if k >= least[0])) or 1.0
-    context = spark.sparkContext
-    model = Model(context.broadcast(held.tobytes()), context.broadcast((hashes[order], number[order])), segment_bits, {
-        "tokens": total, "types": distinct, "rest": rest, "mass": mass, "others": int(types[0][below].sum()) + 1})
-    return model, words
+
+def _planes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes with their first bytes together, then their second bytes and so on, which compresses better."""
+    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _hashes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def score(documents: DataFrame, model: Model, words: DataFrame) -> DataFrame:
-    """Log probabilities of all ``documents`` (doc_id, text), one row each.
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as bytes of the smallest type that holds them all, after the size of that type."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _counts(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, f"<u{raw[0]}", offset=1).astype(np.int64)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents, each as one compressed value."""
+    for block in tb.gather(batches, "text", BLOCK_BYTES):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(block.combine_chunks())
+        yield pa.RecordBatch.from_pydict({"body": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
+def _sum(group: pa.Table) -> pa.Table:
+    """A segment's answers: for each block the counts of its hashes over all blocks, and the segment's totals."""
+    parts = [_hashes(x) for x in group["hashes"].to_pylist()]
+    hashes, counts = np.concatenate(parts), np.concatenate([_counts(x) for x in group["body"].to_pylist()])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
+    sums = np.add.reduceat(counts[order], np.flatnonzero(new)) if len(hashes) else counts
+    counts[order] = sums[np.cumsum(new) - 1]
+    answers = np.split(counts, np.cumsum([len(x) for x in parts])[:-1])
+    total = lambda n: pa.array([int(n)] * len(parts), pa.int64())
+    return pa.table({"block": group["block"], "pairs": group["pairs"], "segment": group["segment"], "body": pa.array([_packed(x) for x in answers], pa.binary()),
+                     "tokens": total(sums.sum()), "types": total((sums > 0).sum()), "once": total((sums == 1).sum())})
+
+
+def _scores(group: pa.Table) -> pa.Table:
+    """The scores of a block's documents from its texts and the answers of all segments."""
+    answers: dict[bool | None, list] = {None: [], False: [], True: []}
+    for row in group.select(["pairs", "segment", "body", "tokens", "types", "once"]).to_pylist():
+        answers[row["pairs"]].append(row)
+    texts = pa.ipc.open_stream(answers[None][0]["body"]).read_all()
+    token, first = _tokens(texts["text"])
+    # Segments are ranges of the hashes, so their answers in order are those of the sorted hashes.
+    word, pair = (np.concatenate([_counts(x["body"]) for x in sorted(answers[pairs], key=lambda x: x["segment"])])[at] for pairs, _, at in _distinct(token))
+    tokens, types, once = (sum(x[c] for x in answers[False]) for c in ("tokens", "types", "once"))
+    # Words never seen get as many tokens as there are words seen once.
+    rest = min(0.5, (once + 1) / (tokens + 1))
+    chance = np.where(word > 0, (1 - rest) * word / max(tokens, 1), rest)
+    before = np.concatenate([word[first[1] - 1 : first[1]], word[:-1]])
+    mixed = np.log10(PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * chance)
+    starts, n = first[:-1], np.diff(first)
+    base = np.add.reduceat(np.log10(word + 0.1), starts) - n * np.log10(tokens + 0.1 * (types + 1))
+    return pa.table({"doc_id": texts["doc_id"], "n_tokens": n, "n_known": np.add.reduceat((word > 0).astype(np.int64), starts), "train_tokens": np.full(len(n), tokens),
+                     "base_score": base, "score": np.add.reduceat(mixed, starts)})
+
+
+def score(documents: DataFrame, trains: Column) -> DataFrame:
+    """Log probabilities of all ``documents`` (doc_id, text), one row each, learnt from the rows where ``trains`` holds.
 
     Returns doc_id, n_tokens, n_known (tokens that the training texts have),
-    train_tokens, base_score (log10 under exact word counts with 0.1 added to
-    each) and score (log10 under the model). ``words`` are the exact counts from
-    ``learn``. Rows are matched by doc_id: repeated or null ids keep their own
-    scores, but words that are not frequent are looked up row by row.
+    train_tokens, base_score (log10 under word counts with 0.1 added to each) and
+    score (log10 under the model). Words are those of ``text_blocks`` with A-Z in
+    lower case; each text ends in one more token. A null text has that token
+    alone. Repeated or null ids keep their own scores.
     """
+    spark = documents.sparkSession
+    checkpoint_dir(spark)
+    segment_bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    segments = np.arange(1 << segment_bits)
 
-    @F.arrow_udf("struct<n:bigint,known:bigint,base:double,score:double,rare:array<bigint>>")
-    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes, number = model.frequent.value
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, offsets = tb.text_bytes(batch)
-            for low, high in tb.blocks(offsets, COUNT_BYTES // 2):
-                token, first = _tokens(batch.slice(low, high - low))
-                at = np.minimum(np.searchsorted(hashes, token), max(0, len(hashes) - 1))
-                known = hashes[at] == token if len(hashes) else np.zeros(len(token), bool)
-                base = np.where(known, np.log10(number[at] + 0.1), 0.0) if len(hashes) else np.zeros(len(token))
-                starts = first[:-1]
-                rare = np.concatenate([[0], np.cumsum(~known)])[first]
-                yield pa.StructArray.from_arrays([
-                    pa.array(np.diff(first)), pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(base, starts)),
-                    pa.array(np.add.reduceat(model.log_probabilities(token), starts)),
-                    pa.ListArray.from_arrays(rare.astype(np.int32), pa.array(token[~known].view(np.int64)))], ["n", "known", "base", "score", "rare"])
-
-    totals = model.totals
-    scored = documents.select("doc_id", scores("text").alias("x")).select("doc_id", "x.*").withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    looked_up = scored.select("row", F.explode("rare").alias("hash")).join(words, "hash", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("more"), F.count("count").alias("found"))
-    whole = scored.drop("rare").join(looked_up, "row", "left")
-    nothing = F.lit(0)
-    return whole.select(
-        "doc_id", F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("found", nothing)).alias("n_known"), F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", nothing) - F.col("n") * float(np.log10(totals["tokens"] + 0.1 * (totals["types"] + 1)))).alias("base_score"), "score")
+            for block, body in zip(batch["block"].to_pylist(), batch["body"], strict=True):
+                texts = pa.ipc.open_stream(body.as_buffer()).read_all()
+                token, first = _tokens(texts["text"])
+                learnt = np.repeat(texts["trains"].to_numpy(), np.diff(first))
+                for pairs, found, at in _distinct(token):
+                    counts = np.bincount(at[learnt], minlength=len(found))
+                    cuts = np.searchsorted(found >> np.uint64(64 - segment_bits), segments[1:])
+                    # Every segment is asked, also without hashes: its answer has its totals.
+                    yield pa.RecordBatch.from_pydict({
+                        "segment": pa.array(segments, pa.int32()), "pairs": pa.array([pairs] * len(segments), pa.bool_()), "block": pa.array([block] * len(segments), pa.int64()),
+                        "hashes": pa.array([_planes(x) for x in np.split(found, cuts)], pa.binary()), "body": pa.array([_packed(x) for x in np.split(counts, cuts)], pa.binary())})
+
+    rows = documents.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
+    blocks = rows.mapInArrow(_pack, "body binary").withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    answers = blocks.mapInArrow(count, "segment int, pairs boolean, block long, hashes binary, body binary").groupBy("segment", "pairs").applyInArrow(
+        _sum, "block long, pairs boolean, segment int, body binary, tokens long, types long, once long")
+    result = StructType([documents.schema["doc_id"]]).add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double").add("score", "double")
+    return answers.unionByName(blocks, allowMissingColumns=True).groupBy("block").applyInArrow(_scores, result)

@@ -73,7 +73,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document, learnt from nine tenths of them."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    scored = language_model.score(documents, *language_model.learn(documents.where(~held_out(10, 0))))
+    scored = language_model.score(documents, ~held_out(10, 0))
     return scored.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -165,15 +165,24 @@ def test_fingerprints(spark, nothing):
 
 
 def test_language_model_totals_and_reference_score(documents, nothing):
-    model, words = language_model.learn(documents)
-    rows = language_model.score(documents, model, words).collect()
+    rows = language_model.score(documents, F.lit(True)).collect()
     tokens = {i: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")) + [None] for i, r in enumerate(documents.collect())}
     counts = collections.Counter(t for own in tokens.values() for t in own)
     total, scale = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
     expected = sorted(sum(np.log10((counts[t] + 0.1) / scale) for t in own) for own in tokens.values())
     assert np.allclose(sorted(r.base_score for r in rows), expected)
     assert all(r.train_tokens == total and r.n_known == r.n_tokens and r.score <= 0 for r in rows)
-    assert language_model.score(nothing, *language_model.learn(nothing)).count() == 0
+    assert language_model.score(nothing, F.lit(True)).count() == 0
+
+
+def test_language_model_counts_every_pair(spark):
+    rows = [(k, f"w{k} v{k}") for k in range(50)]  # each pair is seen once
+    rows += [(100 + k, f"w{k} v{k + 1}") for k in range(49)]  # held out
+    found = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    word = lambda count: 0.8 * 0.5 * count / 150  # words seen once leave half of the mass to unseen ones
+    seen = np.log10(0.2 / 50 + word(1)) + np.log10(0.2 + word(1)) + np.log10(0.2 + word(50))
+    assert np.allclose([found[k] for k in range(50)], seen)
+    assert np.allclose([found[100 + k] for k in range(49)], seen - np.log10(0.2 + word(1)) + np.log10(word(1)))
 
 
 def test_toxicity_learns_unknown_insults(spark, nothing):
