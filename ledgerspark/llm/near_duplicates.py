@@ -8,6 +8,11 @@ region's hub, the member that agrees with most others in all trees. A large
 region is sorted in parts that agree on more values, so a group of any size
 gives candidates in proportion to its documents. Candidates are confirmed on
 their full shingle sets, and groups are the connected components.
+
+The forest finds nearly all groups cheaply. An exact join then finds every link
+between two of them that it missed: if all shingles are put in one order, two
+linked documents share one of the first few of each. Rare shingles come first in
+that order, so that a passage that many documents quote brings few together.
 """
 
 from __future__ import annotations
@@ -32,6 +37,10 @@ NEIGHBOURS = 3
 LARGE, HUGE = 256, 1 << 16
 #: Of 64 one-bit hashes, how many may differ: for sets that share 85 % it is five, rarely more than ten.
 BITS_APART = 16
+#: One document of so many is sampled for frequent shingles: those that so many of the sample have, and this many at most. They only order the exact join.
+SAMPLE, OFTEN, ORDERED = 16, 4, 1 << 17
+#: Documents to compare up to which their ids are sent to every worker.
+FEW = 1 << 20
 
 _rng = np.random.default_rng(5)
 _FACTORS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,6 +124,58 @@ def candidates(sets: DataFrame, similarity: int) -> DataFrame:
     return beside.union(with_hub).where(fits).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def _first_shingles(documents: DataFrame, similarity: int) -> DataFrame:
+    """Rows (id, key) of each document's first shingles, of which documents that share ``similarity`` per cent have one in common."""
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select(F.explode(shingles("text")).alias("key"))
+    often = sample.groupBy("key").count().where(F.col("count") >= OFTEN).orderBy(F.desc("count"), "key").limit(ORDERED).toArrow()
+    hashes, count = often["key"].to_numpy().view(np.uint64), often["count"].to_numpy()
+    order = np.argsort(hashes)
+    frequent = documents.sparkSession.sparkContext.broadcast((hashes[order], count[order]))
+
+    @F.arrow_udf("array<bigint>")
+    def first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes, count = frequent.value
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for own in _sets(batch):
+                if len(hashes):
+                    at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+                    own = own[np.lexsort((own, np.where(hashes[at] == own, count[at], 0)))]
+                # A copy, as a part would keep the whole array in memory.
+                found.append(own[: len(own) + 1 + -len(own) * similarity // 100].copy() if len(own) else own)
+            at = np.cumsum([len(x) for x in found]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(found).view(np.int64)))
+
+    return documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.explode(first("text")).alias("key"))
+
+
+def between_groups(documents: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
+    """All pairs (a, b) of ``members`` (id, n, root) with different roots that may share ``similarity`` per cent: none that does is left out."""
+    by_key = Window.partitionBy("key")
+    shared = _first_shingles(documents, similarity).withColumn("holders", F.count("*").over(by_key)).where("holders > 1").drop("holders").join(members, "id")
+    shared = shared.withColumns({"low": F.min("root").over(by_key), "high": F.max("root").over(by_key)}).where("low < high").select("key", "id", "n", "root").distinct().checkpoint()
+    # Roots are paired before their members, so that members of one group never meet.
+    roots = shared.select("key", F.col("root").alias("other")).distinct()
+    x = shared.join(roots, "key").where("root < other").select("key", "other", F.col("id").alias("a"), F.col("n").alias("n_a"))
+    y = shared.select("key", F.col("root").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"))
+    fits = 100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
+    met = x.join(y, ["key", "other"]).where(fits).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
+    # Besides the first shingles that they have in common, two documents share at most those after the first ones.
+    most = F.col("common") + F.ceil(F.greatest("n_a", "n_b") * similarity / 100)
+    return met.where((100 + similarity) * most >= similarity * (F.col("n_a") + F.col("n_b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _links(documents: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that share ``similarity`` per cent of their shingles."""
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
+    if asked.count() <= FEW:  # then texts needn't be shuffled
+        asked = F.broadcast(asked)
+    held = documents.select("doc_id", "text").join(asked, "doc_id", "left_semi").select("doc_id", shingles("text").alias("set")).dropDuplicates(["doc_id"]).checkpoint()
+    compared = pairs.join(held.select(F.col("doc_id").alias("a"), F.col("set").alias("x")), "a").join(held.select(F.col("doc_id").alias("b"), F.col("set").alias("y")), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    return compared.withColumn("common", common).where(100 * F.col("common") >= similarity * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+
+
 def groups(documents: DataFrame, similarity: int = 80) -> DataFrame:
     """The group of every document of ``documents`` (doc_id, text).
 
@@ -125,10 +186,7 @@ def groups(documents: DataFrame, similarity: int = 80) -> DataFrame:
 
     A text without words is linked with nothing. A null doc_id is alone: its
     component is null and it is kept. Rows with equal doc_id share one row in the
-    result for each different text. Signatures find nearly all links; a link at
-    the threshold itself is missed with a chance below one in ten thousand for
-    small groups, and in groups of hundreds if it joins two members that the
-    hubs and neighbours don't reach.
+    result for each different text. No link between two groups is missed.
     """
     checkpoint_dir(documents.sparkSession)
     sketched = documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*").checkpoint()
@@ -137,12 +195,10 @@ def groups(documents: DataFrame, similarity: int = 80) -> DataFrame:
     classes = sketched.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("id"))
     sets = sketched.join(classes, same).where("doc_id = id").select("id", "n", "bits", "keys", "deeper").dropDuplicates(["id", "n", "bits"])
     pairs = candidates(sets, similarity).checkpoint()
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    held = documents.select("doc_id", "text").join(asked, "doc_id", "left_semi").select("doc_id", shingles("text").alias("set")).dropDuplicates(["doc_id"]).checkpoint()
-    compared = pairs.join(held.select(F.col("doc_id").alias("a"), F.col("set").alias("x")), "a").join(held.select(F.col("doc_id").alias("b"), F.col("set").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    links = compared.withColumn("common", common).where(100 * F.col("common") >= similarity * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
-    roots = components(links)
+    links = _links(documents, pairs, similarity).checkpoint()
+    members = sets.select("id", "n").join(components(links), F.col("id") == F.col("node"), "left").select("id", "n", F.coalesce("root", "id").alias("root"))
+    missed = _links(documents, between_groups(documents, members, similarity).checkpoint(), similarity)
+    roots = components(links.union(missed))
     joined = sketched.select("doc_id", *same).join(classes, same, "left").join(roots, F.col("id") == F.col("node"), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "id", "doc_id"))
     return joined.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(

@@ -146,6 +146,19 @@ def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     assert near_duplicates.groups(nothing).count() == 0
 
 
+def test_near_duplicates_that_the_forest_misses_are_found(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    passage = " ".join(f"p{k}" for k in range(150))
+    rows = []
+    for k in range(0, 400, 2):  # all quote one passage; every document and the next also share most of the rest
+        own = [f"v{k}x{x}" for x in range(50)]
+        rows += [(k, f"{passage} {' '.join(own)}"), (k + 1, f"{passage} {' '.join(own[: int(rng.integers(30, 50))])}")]
+    found = near_duplicates.candidates
+    monkeypatch.setattr(near_duplicates, "candidates", lambda sets, similarity: found(sets, similarity).where("a % 4 = 0"))
+    groups = near_duplicates.groups(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {k: k - k % 2 for k in range(400)}
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
