@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import bpe, language, language_model, near_duplicates, packing, quality, sharding, toxicity
+from ledgerspark.plans.workspace import new_run_dir
 
 
 def vocabulary() -> str:
@@ -57,9 +58,12 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, with at most 32 MiB of text in a shard."""
-    documents = table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return sharding.assign(documents, ["doc_id"], F.col("n_bytes"), 32 << 20)
+    """All documents written in shards of at most 32 MiB of text; returns what the shards hold."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    assigned, path = sharding.assign(table(spark, folder, "documents"), ["doc_id"], n_bytes, 32 << 20), f"{new_run_dir(spark, 'shards')}/documents"
+    sharding.write(assigned, path)
+    held = sharding.read(spark, path, assigned.schema).select("doc_id", n_bytes.alias("n_bytes"), "shard")
+    return held.join(F.broadcast(held.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Bits that one pass over the rows resolves.
 PASS_BITS = 12
@@ -66,9 +67,15 @@ def assign(rows: DataFrame, keys: list[str], size: Column, limit: int) -> DataFr
     shortest, longest = min(len(x) for x, _ in shards), max(len(x) for x, _ in shards)
     table = rows.sparkSession.createDataFrame(shards, "shard string, shard_bytes long").withColumn("__start", F.left("shard", F.lit(shortest)))
     marked = rows.withColumn("__bits", F.left(bits, F.lit(longest))).withColumn("__from", F.left("__bits", F.lit(shortest)))
-    return marked.join(table, (F.col("__from") == F.col("__start")) & F.startswith("__bits", "shard")).drop("__bits", "__from", "__start")
+    return marked.join(F.broadcast(table), (F.col("__from") == F.col("__start")) & F.startswith("__bits", "shard")).drop("__bits", "__from", "__start")
 
 
 def write(rows: DataFrame, path: str) -> None:
     """Write assigned ``rows`` as Parquet, a folder for each shard."""
     rows.repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all shards that ``write`` has put under ``path``; ``schema`` is that of the rows written."""
+    # The folder of a shard without bits has no name, which is read as null.
+    return spark.read.schema(schema).parquet(path).withColumn("shard", F.coalesce("shard", F.lit(""))).select(schema.names)

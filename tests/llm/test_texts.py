@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerspark.llm import bpe, chat, fingerprints, language, language_model, near_duplicates, packing, quality, sharding, toxicity
+from ledgerspark.llm import bpe, chat, fingerprints, language, language_model, near_duplicates, packing, quality, queries, sharding, toxicity
 from ledgerspark.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -228,6 +228,21 @@ def test_language(spark, documents, nothing):
     assert language.learn(nothing) == {} and documents.select(language.identify("text", {})["lang"].alias("p")).distinct().count() == 1
 
 
+def test_shards_hold_whole_documents(spark, tmp_path):
+    rows = [(k, f"text {k} " * (k % 40), "en", "made up") for k in range(500)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    documents = queries.table(spark, str(tmp_path), "documents")
+    for limit in (10000, 1 << 20):  # many shards, and one
+        assigned = sharding.assign(documents, ["doc_id"], F.octet_length("text"), limit)
+        sharding.write(assigned, f"{tmp_path}/{limit}")
+        held = sharding.read(spark, f"{tmp_path}/{limit}", assigned.schema)
+        assert sorted(map(tuple, held.collect())) == sorted(map(tuple, assigned.collect()))
+        assert all(r.n == r.shard_bytes <= limit for r in held.groupBy("shard", "shard_bytes").agg(F.sum(F.octet_length("text")).alias("n")).collect())
+    found = queries.shard_documents(spark, str(tmp_path))
+    assert sorted((r.doc_id, r.n_bytes) for r in found.collect()) == [(r[0], len(r[1])) for r in rows]
+    assert len(list((tmp_path / "10000").glob("shard=*"))) > 1 and any("/shards-" in x for x in found.inputFiles())
+
+
 def test_shards_keep_their_limit(spark, documents, nothing):
     rows = spark.range(20000).withColumn("size", F.when(F.col("id") == 5, 900).otherwise(F.col("id") % 90))
     shards = sharding.assign(rows, ["id"], F.col("size"), 1000)
