@@ -1,8 +1,8 @@
 """The text operations over a folder of tables, with their production settings.
 
 Each function takes ``(spark, folder)`` and returns a DataFrame. The folder
-holds ``documents`` (doc_id, text, lang, source) and ``labels`` (doc_id, toxic)
-as Parquet. Vocabulary files are read from the folder that the environment
+holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic)
+and ``benchmark`` (item_id, text) as Parquet. Vocabulary files are read from the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import bpe, language, language_model, near_duplicates, packing, quality, sharding, toxicity
+from ledgerspark.llm import bpe, contamination, language, language_model, near_duplicates, packing, quality, sharding, toxicity
 from ledgerspark.plans.workspace import new_run_dir
 
 
@@ -84,3 +84,10 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document, linked where 85 % of the shingles are shared."""
     return near_duplicates.groups(table(spark, folder, "documents"), similarity=85)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of ten words that ``benchmark`` has too, and of which items."""
+    found = contamination.find(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
