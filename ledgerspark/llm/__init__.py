@@ -13,6 +13,7 @@ Each module holds one operation on a table of documents or conversations:
 * ``language`` - language of a text by how well it compresses.
 * ``chat`` - training windows of conversations with loss masks.
 * ``contamination`` - passages of benchmark items inside documents.
+* ``vector_codes`` - short codes of vectors from fitted codebooks.
 
 ``text_blocks`` and ``components`` are shared helpers; ``queries`` runs the
 operations over a folder of tables.

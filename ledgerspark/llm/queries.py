@@ -1,8 +1,9 @@
 """The text operations over a folder of tables, with their production settings.
 
 Each function takes ``(spark, folder)`` and returns a DataFrame. The folder
-holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic)
-and ``benchmark`` (item_id, text) as Parquet. Vocabulary files are read from the folder that the environment
+holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as
+Parquet. Vocabulary files are read from the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import bpe, contamination, language, language_model, near_duplicates, packing, quality, sharding, toxicity
+from ledgerspark.llm import bpe, contamination, language, language_model, near_duplicates, packing, quality, sharding, toxicity, vector_codes
 from ledgerspark.plans.workspace import new_run_dir
 
 
@@ -91,3 +92,9 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination.find(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def encode_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes of all vectors of ``embeddings`` and how far they are from what their codes stand for."""
+    codes = vector_codes.with_label_errors(vector_codes.encode(table(spark, folder, "embeddings")))
+    return codes.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", "codebooks_sha256")
