@@ -14,6 +14,7 @@ Each module holds one operation on a table of documents or conversations:
 * ``chat`` - training windows of conversations with loss masks.
 * ``contamination`` - passages of benchmark items inside documents.
 * ``vector_codes`` - short codes of vectors from fitted codebooks.
+* ``turn_repair`` - cheapest repair of conversations with faulty turns.
 
 ``text_blocks`` and ``components`` are shared helpers; ``queries`` runs the
 operations over a folder of tables.
