@@ -37,12 +37,6 @@ def _shingle(held: str, at: Column, width: Column | int) -> Column:
     return F.xxhash64(F.lit(width), *[F.when(F.lit(width) > k, F.get(held, at + k)) for k in range(WIDTH)])
 
 
-def _shingles(held: str, widths: list[int]) -> Column:
-    """Structs (at, shingle) of all shingles of these widths in the array of words ``held``, with the place of their first word."""
-    of = lambda width: F.transform(held, lambda _, at: F.struct(at.alias("at"), _shingle(held, at, width).alias("shingle")))
-    return F.concat(*map(of, widths)) if len(widths) > 1 else of(widths[0])
-
-
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """Rows (item_id, words): each run of ``window`` consecutive words of each item, or all its words if it has fewer."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("held") - window + 1, F.lit(1)))
@@ -64,7 +58,8 @@ def occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
     places = F.transform(F.sequence(F.lit(0), F.size("words") - width), lambda at: F.struct(at.alias("at"), _shingle("words", at, width).alias("shingle")))
     own = windows.select("words", F.size("words").alias("length"), F.explode(places).alias("s")).select("words", "length", "s.*")
     own = own.withColumn("pass", F.pmod(F.xxhash64("words"), F.lit(passes))).checkpoint()
-    held = documents.select("text_id", "held", F.explode(_shingles("held", widths)).alias("s")).select("text_id", "held", "s.*")
+    held = documents.select("text_id", "held", F.posexplode("held").alias("at", "word")).drop("word")
+    held = held.withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0])).withColumn("shingle", _shingle("held", F.col("at"), F.col("width")))
     found = None
     for k in range(passes):
         sought = own.where(F.col("pass") == k)
