@@ -49,6 +49,17 @@ def _sketch(hashes: np.ndarray) -> np.ndarray:
     return kept if len(kept) >= LEAST else np.unique(hashes)[:LEAST]
 
 
+def _fingerprints(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The kept hashes of each text."""
+    data, offsets = tb.text_bytes(texts)
+    for low, high in tb.blocks(offsets):
+        yield from map(_sketch, _hashes(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]))
+
+
+def _written(hashes: np.ndarray) -> str:
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - BITS // 8 :].tobytes().hex()
+
+
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a whole text: its kept hashes in ascending order, 12 hexadecimal digits each.
 
@@ -58,15 +69,30 @@ def fingerprint(text: Column | str) -> Column:
     @F.arrow_udf("string")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            data, offsets = tb.text_bytes(batch)
-            for low, high in tb.blocks(offsets):
-                rows = [_sketch(x).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - BITS // 8 :].tobytes().hex()
-                        for x in _hashes(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])]
-                yield pa.array(rows, pa.string())
+            yield pa.array(map(_written, _fingerprints(batch)), pa.string())
 
     return sketches(text)
 
 
+def compare(text: Column | str, *others: Column | str) -> Column:
+    """The ``fingerprint`` of a text, and of each of ``others`` the fingerprint and its ``likeness`` to that of the text.
+
+    A struct of ``fingerprint`` and ``others``, an array of structs (fingerprint, likeness). One pass over all texts.
+    """
+
+    @F.arrow_udf("struct<fingerprint:string,others:array<struct<fingerprint:string,likeness:double>>>")
+    def compared(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            own, found = [], []
+            for first, *rest in zip(*map(_fingerprints, columns), strict=True):
+                own.append(_written(first))
+                found.append([{"fingerprint": _written(x), "likeness": _containment(first, x)} for x in rest])
+            kind = pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())]))
+            yield pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array(found, kind)], ["fingerprint", "others"])
+
+    return compared(text, *others)
+
+
 def _read(fingerprint: str | None) -> np.ndarray:
     raw = np.frombuffer(bytes.fromhex(fingerprint or ""), np.uint8).reshape(-1, BITS // 8)
     return np.concatenate([np.zeros((len(raw), 8 - BITS // 8), np.uint8), raw], axis=1).reshape(-1).view(">u8").astype(np.uint64)
@@ -105,4 +131,4 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 def merged(fingerprints: list[str]) -> str:
     """The fingerprint of all texts together, but for shingles across their borders."""
     every = np.concatenate([np.zeros(0, np.uint64), *map(_read, fingerprints)])
-    return _sketch(every).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - BITS // 8 :].tobytes().hex()
+    return _written(_sketch(every))

@@ -174,6 +174,8 @@ def test_fingerprints(spark, nothing):
     assert [r.x for r in found][:1] + [r.x for r in found][3:] == [1.0, 1.0, 0.0, 1.0]
     assert found[1].x > 0.95 and found[2].x < 0.05
     assert fingerprints.merged([found[0].a, found[1].b]) == found[0].a
+    together = spark.createDataFrame(rows, "a string, b string").select(fingerprints.compare("a", "b", "a").alias("x")).select("x.*").collect()
+    assert [(r.fingerprint, *r.others[0], *r.others[1]) for r in together] == [(r.a, r.b, r.x, r.a, 1.0) for r in found]
     assert nothing.select(fingerprints.fingerprint("text")).count() == 0
 
 
