@@ -17,6 +17,7 @@ that order, so that a passage that many documents quote brings few together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +42,8 @@ BITS_APART = 16
 SAMPLE, OFTEN, ORDERED = 16, 4, 1 << 17
 #: Documents to compare up to which their ids are sent to every worker.
 FEW = 1 << 20
+#: Sizes of shingle sets in one class differ by less than this factor.
+SIZE_STEP = 1.04
 
 _rng = np.random.default_rng(5)
 _FACTORS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,7 +128,7 @@ def candidates(sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def _first_shingles(documents: DataFrame, similarity: int) -> DataFrame:
-    """Rows (id, key) of each document's first shingles, of which documents that share ``similarity`` per cent have one in common."""
+    """Rows (id, place, key) of each document's first shingles, of which documents that share ``similarity`` per cent have one in common."""
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select(F.explode(shingles("text")).alias("key"))
     often = sample.groupBy("key").count().where(F.col("count") >= OFTEN).orderBy(F.desc("count"), "key").limit(ORDERED).toArrow()
     hashes, count = often["key"].to_numpy().view(np.uint64), often["count"].to_numpy()
@@ -146,23 +149,39 @@ def _first_shingles(documents: DataFrame, similarity: int) -> DataFrame:
             at = np.cumsum([len(x) for x in found]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(found).view(np.int64)))
 
-    return documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.explode(first("text")).alias("key"))
+    return documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.posexplode(first("text")).alias("place", "key"))
+
+
+def _meetings(similarity: int) -> Column:
+    """Pairs of size classes (smaller, larger) in which a document (n, place) can have its first common shingle at this place.
+
+    Documents of n and m shingles that share ``similarity`` per cent share at least s / (1 + s) * (n + m) of
+    them, and all lie from their first common one on. The nearer two sizes are, the earlier it must come.
+    """
+    share = similarity / 100
+    class_of = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9).cast("int")
+    own, left = class_of(F.col("n")), F.col("n") - F.col("place")
+    fits = lambda other: left + 1e-6 >= share / (1 + share) * (F.col("n") + F.pow(F.lit(SIZE_STEP), other) - 1e-6)
+    others = F.filter(F.sequence(class_of(F.col("n") * share) - 1, class_of(F.col("n") / share)), fits)
+    return F.transform(others, lambda other: F.struct(F.least(other, own).alias("smaller"), F.greatest(other, own).alias("larger")))
 
 
 def between_groups(documents: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     """All pairs (a, b) of ``members`` (id, n, root) with different roots that may share ``similarity`` per cent: none that does is left out."""
     by_key = Window.partitionBy("key")
     shared = _first_shingles(documents, similarity).withColumn("holders", F.count("*").over(by_key)).where("holders > 1").drop("holders").join(members, "id")
-    shared = shared.withColumns({"low": F.min("root").over(by_key), "high": F.max("root").over(by_key)}).where("low < high").select("key", "id", "n", "root").distinct().checkpoint()
+    between = lambda rows, window: rows.withColumns({"low": F.min("root").over(window), "high": F.max("root").over(window)}).where("low < high").drop("low", "high")
+    meeting = ["key", "smaller", "larger"]
+    shared = between(shared, by_key).withColumn("meeting", F.explode(_meetings(similarity))).select("key", "meeting.*", "id", "n", "place", "root").distinct()
+    shared = between(shared, Window.partitionBy(*meeting)).checkpoint()
     # Roots are paired before their members, so that members of one group never meet.
-    roots = shared.select("key", F.col("root").alias("other")).distinct()
-    x = shared.join(roots, "key").where("root < other").select("key", "other", F.col("id").alias("a"), F.col("n").alias("n_a"))
-    y = shared.select("key", F.col("root").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"))
-    fits = 100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
-    met = x.join(y, ["key", "other"]).where(fits).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
-    # Besides the first shingles that they have in common, two documents share at most those after the first ones.
-    most = F.col("common") + F.ceil(F.greatest("n_a", "n_b") * similarity / 100)
-    return met.where((100 + similarity) * most >= similarity * (F.col("n_a") + F.col("n_b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    roots = shared.select(*meeting, F.col("root").alias("other")).distinct()
+    x = shared.join(roots, meeting).where("root < other").select(*meeting, "other", F.struct("id", "n", "place").alias("x"))
+    y = shared.select(*meeting, F.col("root").alias("other"), F.struct("id", "n", "place").alias("y"))
+    rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    fits = (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")) & ((100 + similarity) * rest >= similarity * (F.col("x.n") + F.col("y.n")))
+    met = x.join(y, [*meeting, "other"]).where(fits)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _links(documents: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
