@@ -28,9 +28,9 @@ from tokenizers import Tokenizer
 from ledgerspark.llm import text_blocks as tb
 
 #: Bytes of text that are encoded together. Memory per task is about ten times this.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 #: Words that a worker remembers from earlier blocks.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: How the vocabulary's tokenizer splits text without white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -24,6 +25,8 @@ _BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes that are hashed at a time; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+#: Bytes of a span up to which it is hashed together with others.
+SHORT = 64
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,11 +76,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, the same wherever the span stands: differences of one running sum."""
+    """A 64-bit hash of each span of bytes, the same wherever the span stands: for short ones, differences of one running sum."""
     powers, inverses = _powers(max(BLOCK_BYTES, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    found = mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    # Sums of powers cancel out for some long and regular spans, so these are hashed one by one.
+    for k in np.flatnonzero(ends - starts > SHORT).tolist():
+        found[k] = xxhash.xxh3_64_intdigest(data[starts[k] : ends[k]].tobytes())
+    return found
 
 
 def shingle_hashes(word: np.ndarray, first: np.ndarray, width: int = 5) -> Iterator[np.ndarray]:

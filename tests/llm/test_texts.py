@@ -54,6 +54,15 @@ def test_encoding_equals_the_library(spark, documents, nothing, vocabulary):
     assert nothing.select(bpe.encode("text", vocabulary)).count() == 0
 
 
+def test_long_regular_words_have_their_own_ids(spark, vocabulary):
+    """In these two words every letter is swapped, in an order in which sums of powers cancel out."""
+    one = "".join("ab"[bin(k).count("1") % 2] for k in range(4096))
+    other = one.translate({97: "b", 98: "a"})
+    library = Tokenizer.from_file(vocabulary)
+    found = spark.createDataFrame([(f"{one} {other}",)], "text string").select(bpe.encode("text", vocabulary).alias("ids")).first().ids
+    assert found == library.encode(f"{one} {other}", add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(documents, nothing, vocabulary):
     library, size = Tokenizer.from_file(vocabulary), 64
     rows = packing.pack_documents(documents, vocabulary, size=size).toPandas().sort_values(["sequence_id", "offset"])
