@@ -44,6 +44,8 @@ SAMPLE, OFTEN, ORDERED = 16, 4, 1 << 17
 FEW = 1 << 20
 #: Sizes of shingle sets in one class differ by less than this factor.
 SIZE_STEP = 1.04
+#: Holders of a shingle up to which all are compared whatever their sizes.
+MEETING = 16
 
 _rng = np.random.default_rng(5)
 _FACTORS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -153,35 +155,40 @@ def _first_shingles(documents: DataFrame, similarity: int) -> DataFrame:
 
 
 def _meetings(similarity: int) -> Column:
-    """Pairs of size classes (smaller, larger) in which a document (n, place) can have its first common shingle at this place.
+    """Where a document (n, place) meets others by a shingle (key, holders): hashes of the shingle and of two size classes, its own and theirs.
 
     Documents of n and m shingles that share ``similarity`` per cent share at least s / (1 + s) * (n + m) of
-    them, and all lie from their first common one on. The nearer two sizes are, the earlier it must come.
+    them, and all lie from their first common one on. So only classes are named that this place still allows.
+    Where a shingle has few holders, all meet in one place.
     """
     share = similarity / 100
     class_of = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9).cast("int")
     own, left = class_of(F.col("n")), F.col("n") - F.col("place")
     fits = lambda other: left + 1e-6 >= share / (1 + share) * (F.col("n") + F.pow(F.lit(SIZE_STEP), other) - 1e-6)
     others = F.filter(F.sequence(class_of(F.col("n") * share) - 1, class_of(F.col("n") / share)), fits)
-    return F.transform(others, lambda other: F.struct(F.least(other, own).alias("smaller"), F.greatest(other, own).alias("larger")))
+    return F.when(F.col("holders") <= MEETING, F.array("key")).otherwise(F.transform(others, lambda other: F.xxhash64("key", F.least(other, own), F.greatest(other, own))))
 
 
 def between_groups(documents: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     """All pairs (a, b) of ``members`` (id, n, root) with different roots that may share ``similarity`` per cent: none that does is left out."""
     by_key = Window.partitionBy("key")
-    shared = _first_shingles(documents, similarity).withColumn("holders", F.count("*").over(by_key)).where("holders > 1").drop("holders").join(members, "id")
-    between = lambda rows, window: rows.withColumns({"low": F.min("root").over(window), "high": F.max("root").over(window)}).where("low < high").drop("low", "high")
-    meeting = ["key", "smaller", "larger"]
-    shared = between(shared, by_key).withColumn("meeting", F.explode(_meetings(similarity))).select("key", "meeting.*", "id", "n", "place", "root").distinct()
-    shared = between(shared, Window.partitionBy(*meeting)).checkpoint()
+    shared = _first_shingles(documents, similarity).withColumn("holders", F.count("*").over(by_key)).where("holders > 1").join(members, "id")
+    first = shared.withColumns({"low": F.min("root").over(by_key), "high": F.max("root").over(by_key)}).where("low < high").drop("low", "high").checkpoint()
+    shared = first.select(F.explode(_meetings(similarity)).alias("at"), "id", "root", (F.shiftleft("n", 32) + F.col("place")).alias("size"))
     # Roots are paired before their members, so that members of one group never meet.
-    roots = shared.select(*meeting, F.col("root").alias("other")).distinct()
-    x = shared.join(roots, meeting).where("root < other").select(*meeting, "other", F.struct("id", "n", "place").alias("x"))
-    y = shared.select(*meeting, F.col("root").alias("other"), F.struct("id", "n", "place").alias("y"))
-    rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    fits = (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")) & ((100 + similarity) * rest >= similarity * (F.col("x.n") + F.col("y.n")))
-    met = x.join(y, [*meeting, "other"]).where(fits)
-    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    roots = shared.select("at", F.col("root").alias("other")).distinct()
+    x = shared.join(roots, "at").where("root < other").select("at", "other", F.col("id").alias("a"), F.col("size").alias("size_a"))
+    y = shared.select("at", F.col("root").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"))
+    n_a, n_b = F.shiftright("size_a", 32), F.shiftright("size_b", 32)
+    left = lambda size: F.shiftright(size, 32) - F.col(size).bitwiseAND(2**32 - 1)
+    fits = (100 * F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b)) & ((100 + similarity) * F.least(left("size_a"), left("size_b")) >= similarity * (n_a + n_b))
+    met = x.join(y, ["at", "other"]).where(fits).select("a", "b").distinct()
+    own = first.groupBy("id").agg(F.first("n").alias("n"), F.collect_set("key").alias("keys"))
+    of = lambda side: own.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("keys").alias(f"keys_{side}"))
+    # Besides the first shingles that they have in common, two documents share at most those after the first ones.
+    most = F.size(F.array_intersect("keys_a", "keys_b")) + F.ceil(F.greatest("n_a", "n_b") * similarity / 100)
+    return met.join(of("a"), "a").join(of("b"), "b").where((100 + similarity) * most >= similarity * (F.col("n_a") + F.col("n_b"))).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _links(documents: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
