@@ -1,6 +1,6 @@
 """Exact decimal money.
 
-Amounts arrive as doubles. They are turned into ``decimal(23,8)`` once, at the
+Amounts arrive as doubles, or as decimals from staged tables. They are turned into ``decimal(23,8)`` once, at the
 edge, so that sums do not depend on partitioning or summation order. Rates are
 ``decimal(14,8)``: a money value times a rate is then an exact
 ``decimal(38,16)`` product, rounded half up to 8 places when cast back.
@@ -22,19 +22,19 @@ def _col(c) -> Column:
 
 def _finite(c: Column) -> Column:
     """NaN becomes NULL; other values pass through."""
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
+    return F.when(F.isnan(c.cast("double")), F.lit(None)).otherwise(c)
 
 
 def to_money(c) -> Column:
-    """Double amount to ``decimal(23,8)``, rounded half up; NaN and NULL give NULL."""
+    """Amount to ``decimal(23,8)``, rounded half up; NaN and NULL give NULL."""
     c = _col(c)
-    return _finite(c.cast("double")).cast(MONEY)
+    return _finite(c).cast(MONEY)
 
 
 def to_rate(c) -> Column:
-    """Double rate to ``decimal(14,8)``, rounded half up; NaN and NULL give NULL."""
+    """Rate to ``decimal(14,8)``, rounded half up; NaN and NULL give NULL."""
     c = _col(c)
-    return _finite(c.cast("double")).cast(RATE)
+    return _finite(c).cast(RATE)
 
 
 def convert(amount, rate) -> Column:

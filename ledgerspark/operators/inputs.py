@@ -35,6 +35,9 @@ class Ledger:
     def with_postings(self, postings: DataFrame) -> "Ledger":
         return replace(self, postings=postings)
 
+    def with_rates(self, rates: DataFrame) -> "Ledger":
+        return replace(self, rates=rates)
+
     def tables(self) -> dict[str, DataFrame]:
         """The delivered tables by name, without those that are absent."""
         named = {"account_versions": self.accounts, "opening_balances": self.balances, "exchange_rates": self.rates,

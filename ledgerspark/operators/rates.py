@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerspark.functions.money import RATE, to_rate
 from ledgerspark.operators.sizing import bounded_broadcast
@@ -55,6 +56,23 @@ def rate_days(rates: DataFrame, start, end) -> DataFrame:
     return bounded_broadcast(days)
 
 
+def carried_rates(rates: DataFrame, start, end) -> DataFrame:
+    """Rate rows of one day for every currency-day in [start, end] without a rate, with the rate of the latest earlier day that has one.
+
+    The columns are those of ``rates``. Currencies that have no earlier rate get no row.
+    """
+    first = rates.agg(F.least(F.min("data_actual_date"), F.lit(start).cast("date"))).first()[0] or start
+    wanted = rates.where("currency_rk IS NOT NULL").select("currency_rk").distinct().select(
+        "currency_rk", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("on_date"), F.lit(None).cast(RATE).alias("rate"), F.lit(True).alias("wanted"))
+    known = rate_days(rates, first, end).select("currency_rk", "on_date", "rate", F.lit(False).alias("wanted"))
+    days = wanted.union(known).groupBy("currency_rk", "on_date").agg(F.max("rate").alias("rate"), F.bool_or("wanted").alias("wanted"))
+    # A task holds one currency's days.
+    carried = F.last("rate", ignorenulls=True).over(Window.partitionBy("currency_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, -1))
+    gaps = days.withColumn("carried", carried).where("wanted AND rate IS NULL AND carried IS NOT NULL")
+    filled = {"currency_rk": "currency_rk", "data_actual_date": "on_date", "data_actual_end_date": "on_date", "reduced_cource": "carried"}
+    return gaps.select(*[(F.col(filled[f.name]) if f.name in filled else F.lit(None)).cast(f.dataType).alias(f.name) for f in rates.schema])
+
+
 def with_rate(rows: DataFrame, day_rates: DataFrame, date_col: str = "on_date",
               currency_col: str = "currency_rk") -> DataFrame:
     """Left-join each row's rate on its own date; columns ``rate`` (1 when missing) and ``has_rate``."""

@@ -179,6 +179,30 @@ def fill_report(spark: SparkSession, ledger: Ledger, paths: MartPaths, report_da
         storage.replace_partitions(spark, df.select(*REPORT_COLUMNS), paths.report, "to_date", ends)
 
 
+def restate_rates(spark: SparkSession, ledger: Ledger, paths: MartPaths, late: DataFrame, report_days) -> None:
+    """Bring the filled marts and reports up to date after ``late`` rate rows arrived for ``ledger``.
+
+    Turnover is computed anew on the days that the new rows cover, balances from the
+    first of them on, and the reports of ``report_days`` that end on or after it. Earlier days are not rewritten.
+    """
+    late = cut(late)
+    filled_to = read_balance(spark, paths).agg(F.max("on_date")).first()[0]
+    with audited(spark, paths.audit, "restate after late exchange rates"):
+        covered = late.where(F.col("data_actual_end_date") >= F.col("data_actual_date")).select(F.explode(F.sequence(
+            F.greatest("data_actual_date", F.lit(SEED_DAY)), F.least("data_actual_end_date", F.lit(filled_to)))).alias("day"))
+        days = sorted(r.day for r in covered.distinct().collect())  # at most the days that are filled
+        if not days:
+            return
+        current, first = ledger.with_rates(ledger.rates.unionByName(late)), SEED_DAY + _dt.timedelta(days=1)
+        if days[0] == SEED_DAY:
+            seed_balances(spark, current, paths, SEED_DAY)
+        moved = [d for d in days if d >= first]
+        if moved:
+            refill_turnover(spark, current, paths, moved)
+        fill_balances(spark, current, paths, max(days[0], first), filled_to, from_turnover_mart=True)
+        fill_report(spark, current, paths, [d for d in report_days if report_period(d)[1] >= days[0]])
+
+
 def refuse_violations(spark: SparkSession, ledger: Ledger, paths: MartPaths) -> None:
     """Raise, and log, if the delivered tables break a staging rule (see ``constraint_check``)."""
     with audited(spark, paths.audit, "check delivered tables"):

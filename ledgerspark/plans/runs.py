@@ -532,3 +532,23 @@ def ledger_totals_by_chapter(spark: SparkSession, root: str,
                              report_days=tuple(D(2018, m, 1) for m in range(2, 8))) -> DataFrame:
     """Form 101 totals per month, chapter and side."""
     return REP.totals_by_chapter(form_101_range(spark, root, report_days))
+
+
+# ---- whole chains -------------------------------------------------------------------------
+
+def feeds_to_reports(spark: SparkSession, root: str, report_days=tuple(D(2018, m, 1) for m in (2, 3, 4))) -> DataFrame:
+    """Stage the delivered feeds, fill both marts from them, and report and export every month."""
+    from ledgerspark.plans.reporting import report_deliveries
+
+    paths = _paths(spark, "feeds_to_reports")
+    report_deliveries(spark, _lines(spark, root), paths.root, list(report_days))
+    return M.read_report(spark, paths)
+
+
+def rate_gap_restatement(spark: SparkSession, root: str, report_days=tuple(D(2018, m, 1) for m in range(2, 8))) -> DataFrame:
+    """Report lines that change when missing rates are delivered late as the last known ones."""
+    ledger, paths = _ledger(spark, root), _report(spark, root, "rate_gap_restatement", list(report_days))
+    before = M.read_report(spark, paths).checkpoint()
+    late = R.carried_rates(ledger.rates, C.SEED_DAY, max(C.report_period(d)[1] for d in report_days))
+    M.restate_rates(spark, ledger, paths, late, list(report_days))
+    return REP.changed_totals(before, M.read_report(spark, paths))
