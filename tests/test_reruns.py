@@ -13,7 +13,7 @@ from ledgerspark.plans import marts as M
 from ledgerspark.plans.workspace import new_run_dir
 from ledgerspark.sources.tables import FEED_LINES, read_table
 from ledgerspark.streaming import feeds as feed_stream
-from ledgerspark.streaming.postings import apply_posting_files, received_postings_path
+from ledgerspark.streaming.postings import POSTINGS_SCHEMA, apply_posting_files, received_postings_path, run_posting_stream
 from tests.helpers import assert_same_rows, data_dir
 
 DAY = dt.date(2018, 1, 9)
@@ -29,8 +29,8 @@ def test_delivery_in_two_parts_keeps_all_rows(spark, ledger):
     day = ledger.postings.where(F.col("oper_date") == DAY).withColumn("feed_file", F.lit("one.csv")).dropDuplicates()
     even = F.pmod(F.xxhash64("credit_account_rk", "debet_account_rk"), F.lit(2)) == 0
     for _ in range(2):  # the second time as replays
-        apply_posting_files(spark, day.where(even), ledger, paths, 0, restate_balances=False)
-        apply_posting_files(spark, day.where(~even), ledger, paths, 1, restate_balances=False)
+        apply_posting_files(spark, day.where(even), ledger, paths, "a", 0, restate_balances=False)
+        apply_posting_files(spark, day.where(~even), ledger, paths, "a", 1, restate_balances=False)
     assert spark.read.parquet(received_postings_path(paths)).count() == day.count()
     whole = M.MartPaths(new_run_dir(spark, "whole"))
     M.fill_turnover(spark, ledger.with_postings(day), whole, DAY, DAY)
@@ -122,3 +122,27 @@ def test_replayed_feed_batch_restores_a_damaged_table(spark):
     feed_stream.apply_feed_files(spark, rest, paths, 1)
     assert whole
     assert_same_rows(staging.read_staged(spark, paths, "md_currency_d").collect(), whole)
+
+
+def test_second_stream_over_the_same_marts_keeps_the_postings_of_the_first(spark, ledger):
+    paths = M.MartPaths(new_run_dir(spark, "streams"))
+    day = ledger.postings.where(F.col("oper_date") == DAY).dropDuplicates()
+    even = F.pmod(F.xxhash64("credit_account_rk", "debet_account_rk"), F.lit(2)) == 0
+    for name, part in (("one", day.where(even)), ("two", day.where(~even))):
+        part.select(*[c.split()[0] for c in POSTINGS_SCHEMA.split(", ")]).coalesce(1).write.parquet(f"{paths.root}/{name}")
+        run_posting_stream(spark, f"{paths.root}/{name}", ledger, paths, f"{paths.root}/{name}_checkpoint", restate_balances=False)
+    assert spark.read.parquet(received_postings_path(paths)).count() == day.count()
+
+
+def test_batch_load_between_two_stream_batches_stays(spark):
+    lines, paths = _currency_lines(spark), staging.StagingPaths(new_run_dir(spark, "between"))
+    first, second, third = (lines.where(F.col("line_no").isin(1, *numbers)) for numbers in ((2, 3), (4, 5, 6, 7), (8, 9)))
+    feed_stream.apply_feed_files(spark, first, paths, 0)
+    staging.run_staging(spark, second, paths)
+    feed_stream.apply_feed_files(spark, third, paths, 1)
+    whole = staging.StagingPaths(new_run_dir(spark, "whole"))
+    for part in (first, second, third):
+        staging.run_staging(spark, part, whole)
+    found = staging.read_staged(spark, paths, "md_currency_d").collect()
+    assert found
+    assert_same_rows(found, staging.read_staged(spark, whole, "md_currency_d").collect())
