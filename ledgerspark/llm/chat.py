@@ -35,6 +35,11 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def written_turn(role: Column, text: Column) -> Column:
+    """A turn in the template."""
+    return F.concat(F.lit(OPEN), escape(role), F.lit(AFTER_ROLE), escape(text), F.lit(CLOSE))
+
+
 def windows(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
     """Training windows of ``conversations`` (conv_id, turn, role, text).
 
@@ -43,7 +48,7 @@ def windows(conversations: DataFrame, budget: int = 2048, history: int = 256) ->
     loss: array of (start, length) in code points, one span for each new
     assistant turn's text.
 
-    A turn counts a token for every four code points, and two more. A window
+    A turn counts a token for every four code points that are written for it. A window
     stays within ``budget`` tokens unless a single turn or the system turn has
     over an eighth of them. At most ``history`` tokens before a window are
     looked at for turns to repeat, and longer turns are not repeated.
@@ -59,7 +64,7 @@ def windows(conversations: DataFrame, budget: int = 2048, history: int = 256) ->
     empty = F.lit("")
     turns = conversations.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
-    turns = turns.withColumn("tokens", F.ceil(F.length("text") / 4) + 2).withColumn("block", F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2**62)))
+    turns = turns.withColumn("tokens", F.ceil(F.length(written_turn(F.col("role"), F.col("text"))) / 4)).withColumn("block", F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2**62)))
     along = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sums = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("sum")).select(
         F.col("conv_id").alias("c"), F.col("block").alias("b"), F.coalesce(F.sum("sum").over(along), F.lit(0)).alias("earlier"))

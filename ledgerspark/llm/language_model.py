@@ -104,9 +104,10 @@ def _scores(group: pa.Table) -> pa.Table:
     # Segments are ranges of the hashes, so their answers in order are those of the sorted hashes.
     word, pair = (np.concatenate([_counts(x["body"]) for x in sorted(answers[pairs], key=lambda x: x["segment"])])[at] for pairs, _, at in _distinct(token))
     tokens, types, once = (sum(x[c] for x in answers[False]) for c in ("tokens", "types", "once"))
-    # Words never seen get as many tokens as there are words seen once.
+    # Words never seen get as many tokens as there are words seen once. They are taken to be twice as many as
+    # those seen, so that each is less likely than any known word.
     rest = min(0.5, (once + 1) / (tokens + 1))
-    chance = np.where(word > 0, (1 - rest) * word / max(tokens, 1), rest)
+    chance = np.where(word > 0, (1 - rest) * word / max(tokens, 1), rest / (2 * (types + 1)))
     before = np.concatenate([word[first[1] - 1 : first[1]], word[:-1]])
     mixed = np.log10(PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * chance)
     starts, n = first[:-1], np.diff(first)

@@ -127,6 +127,12 @@ def test_chat_windows_read_back(spark):
     assert all(w.text.startswith("### system: ") for w in found if w.conv_id == 1)
 
 
+def test_chat_windows_of_short_turns_keep_their_budget(spark):
+    rows = [(1, t, "user" if t % 2 else "assistant", "#:") for t in range(2000)]
+    found = chat.windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sum(w.turns for w in found) == 2000 and max(len(w.text) for w in found) <= 4 * 2048
+
+
 def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     rng = np.random.default_rng(4)
     base = [f"w{k}" for k in range(200)]
@@ -209,6 +215,13 @@ def test_language_model_counts_every_pair(spark):
     assert np.allclose([found[100 + k] for k in range(49)], seen - np.log10(0.2 + word(1)) + np.log10(word(1)))
 
 
+def test_unknown_words_score_below_rare_ones(spark):
+    rows = [(k, f"the of the w{k} v{k}") for k in range(60)]
+    rows += [(100, "w3 v9 w20 v40"), (101, "xa xb xc xd")]
+    found = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert found[101] < found[100] - 1
+
+
 def test_toxicity_learns_unknown_insults(spark, nothing):
     rng = np.random.default_rng(7)
     rows = []
