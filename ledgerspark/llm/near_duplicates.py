@@ -155,7 +155,9 @@ def _first_shingles(documents: DataFrame, similarity: int) -> DataFrame:
 
 
 def _meetings(similarity: int) -> Column:
-    """Where a document (n, place) meets others by a shingle (key, holders): hashes of the shingle and of two size classes, its own and theirs.
+    """Where a document (n, place) meets others by a shingle (key, holders), for each size class of theirs: structs (goes, waits).
+
+    Both are hashes of the shingle and of two size classes. One document goes where the other waits, so that two of one class meet only once.
 
     Documents of n and m shingles that share ``similarity`` per cent share at least s / (1 + s) * (n + m) of
     them, and all lie from their first common one on. So only classes are named that this place still allows.
@@ -166,7 +168,9 @@ def _meetings(similarity: int) -> Column:
     own, left = class_of(F.col("n")), F.col("n") - F.col("place")
     fits = lambda other: left + 1e-6 >= share / (1 + share) * (F.col("n") + F.pow(F.lit(SIZE_STEP), other) - 1e-6)
     others = F.filter(F.sequence(class_of(F.col("n") * share) - 1, class_of(F.col("n") / share)), fits)
-    return F.when(F.col("holders") <= MEETING, F.array("key")).otherwise(F.transform(others, lambda other: F.xxhash64("key", F.least(other, own), F.greatest(other, own))))
+    at = lambda goes, waits: F.struct(goes.alias("goes"), waits.alias("waits"))
+    return F.when(F.col("holders") <= MEETING, F.array(at(F.col("key"), F.col("key")))).otherwise(
+        F.transform(others, lambda other: at(F.xxhash64("key", own, other), F.xxhash64("key", other, own))))
 
 
 def between_groups(documents: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
@@ -174,11 +178,11 @@ def between_groups(documents: DataFrame, members: DataFrame, similarity: int) ->
     by_key = Window.partitionBy("key")
     shared = _first_shingles(documents, similarity).withColumn("holders", F.count("*").over(by_key)).where("holders > 1").join(members, "id")
     first = shared.withColumns({"low": F.min("root").over(by_key), "high": F.max("root").over(by_key)}).where("low < high").drop("low", "high").checkpoint()
-    shared = first.select(F.explode(_meetings(similarity)).alias("at"), "id", "root", (F.shiftleft("n", 32) + F.col("place")).alias("size"))
+    shared = first.select(F.inline(_meetings(similarity)), "id", "root", (F.shiftleft("n", 32) + F.col("place")).alias("size"))
     # Roots are paired before their members, so that members of one group never meet.
-    roots = shared.select("at", F.col("root").alias("other")).distinct()
-    x = shared.join(roots, "at").where("root < other").select("at", "other", F.col("id").alias("a"), F.col("size").alias("size_a"))
-    y = shared.select("at", F.col("root").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"))
+    roots = shared.select(F.col("waits").alias("at"), F.col("root").alias("other")).distinct()
+    x = shared.withColumnRenamed("goes", "at").join(roots, "at").where("root < other").select("at", "other", F.col("id").alias("a"), F.col("size").alias("size_a"))
+    y = shared.select(F.col("waits").alias("at"), F.col("root").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"))
     n_a, n_b = F.shiftright("size_a", 32), F.shiftright("size_b", 32)
     left = lambda size: F.shiftright(size, 32) - F.col(size).bitwiseAND(2**32 - 1)
     fits = (100 * F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b)) & ((100 + similarity) * F.least(left("size_a"), left("size_b")) >= similarity * (n_a + n_b))
