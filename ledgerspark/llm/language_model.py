@@ -1,14 +1,20 @@
-"""A word language model with exact counts of words and of pairs of neighbouring words.
+"""A word language model in a log-frequency Bloom filter.
 
-Each block of texts sends its counts to the segments of the hash space, and each
-segment answers with the sums over the corpus, in the order of the hashes. So all
-words and pairs take part, however large the corpus is, and no machine holds more
-than a few segments and blocks at a time.
+Words and pairs of neighbouring words are counted over the whole corpus. A count
+enters the filter as its order of magnitude: an n-gram seen c times is entered
+once for each power of two up to c. Texts are scored by asking the filter for one
+power after another until it denies one, so an n-gram costs a few bits however
+long it is. The filter has room for every n-gram. It consists of segments, ranges
+of the hash space, and as many segments are broadcast at a time as fit a fixed
+size: a larger corpus takes more passes, not more memory.
+
+Exact counts of words, for the reference score, go back to the texts by a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,12 @@ END = np.uint64(0x5851F42D4C957F2D)
 PAIR_SHARE = 0.2
 #: Bytes of text that are counted or scored together.
 BLOCK_BYTES = 16 << 20
+#: Bytes of text for each segment of the hash space.
+SEGMENT_BYTES = 16 << 20
+#: Bytes of the filter that are broadcast at a time.
+PASS_BYTES = 96 << 20
+#: Bits of the filter for each entry. Four are set, all in one 64-bit cell, so about one absent entry in 200 seems present.
+ENTRY_BITS = 16
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,16 +51,10 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *parts]), np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))])
 
 
-def _pairs(token: np.ndarray) -> np.ndarray:
-    """The hash of each token with the one before it."""
+def _grams(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each token, which are even, and of each token with the one before it, which are odd."""
     before = np.concatenate([[END], token[:-1]]) if len(token) else token
-    return tb.mix(before * np.uint64(7) + token)
-
-
-def _distinct(token: np.ndarray) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-    """For words and then for pairs: whether they are pairs, the sorted distinct hashes, and where each token's is."""
-    for pairs, values in ((False, token), (True, _pairs(token))):
-        yield pairs, *np.unique(values, return_inverse=True)
+    return token & ~np.uint64(1), tb.mix(before * np.uint64(7) + token) | np.uint64(1)
 
 
 def _planes(hashes: np.ndarray) -> bytes:
@@ -76,77 +82,172 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_table(block.combine_chunks())
-        yield pa.RecordBatch.from_pydict({"body": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"body": pa.array([sink.getvalue().to_pybytes()], pa.binary()), "n_bytes": [int(tb.text_bytes(block["text"])[1][-1])]})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The number and the documents of each packed block."""
+    for batch in batches:
+        for block, body in zip(batch["block"].to_pylist(), batch["body"], strict=True):
+            yield block, pa.ipc.open_stream(body.as_buffer()).read_all()
+
+
+def _cells(gram: np.ndarray, power: np.ndarray | int, cells: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a segment's ``cells`` has the entry of an n-gram and a power, and the bits that it sets there."""
+    x = tb.mix(gram + np.asarray(power, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    bits = np.zeros(len(x), np.uint64)
+    for k in range(4):
+        bits |= np.uint64(1) << (x >> np.uint64(6 * k) & np.uint64(63))
+    return ((x >> np.uint64(32)) * np.asarray(cells, np.uint64) >> np.uint64(32)).astype(np.int64), bits
+
+
+def _enter(gram: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The cells of a segment that holds these n-grams with the powers of two up to their counts."""
+    powers = np.frexp(count.astype(float))[1]
+    cells = np.zeros(-(-int(powers.sum()) * ENTRY_BITS // 64), np.uint64)
+    for power in range(1, int(powers.max(initial=0)) + 1):
+        at, bits = _cells(gram[powers >= power], power, len(cells))
+        np.bitwise_or.at(cells, at, bits)
+    return cells
+
+
+@dataclass(frozen=True)
+class Filter:
+    """Consecutive segments of the filter: the number of the first, where the cells of each begin, and all cells."""
+
+    segment_bits: int
+    low: int
+    first: np.ndarray
+    cells: np.ndarray
+
+    def powers(self, gram: np.ndarray) -> np.ndarray:
+        """How many powers of two the filter holds for each n-gram. None for n-grams of other segments."""
+        segment = (gram >> np.uint64(64 - self.segment_bits)).astype(np.int64) - self.low
+        sizes, found = np.diff(self.first), np.zeros(len(gram), np.uint8)
+        asked = np.flatnonzero((segment >= 0) & (segment < len(sizes)))
+        asked = asked[sizes[segment[asked]] > 0]
+        power = 1
+        while len(asked):
+            own = segment[asked]
+            at, bits = _cells(gram[asked], power, sizes[own])
+            asked = asked[self.cells[self.first[own] + at] & bits == bits]
+            found[asked] = power
+            power += 1
+        return found
+
+
+def typical_count(powers: np.ndarray) -> np.ndarray:
+    """The geometric middle of the counts that have this many powers of two: 0, 1, 2 to 3, 4 to 7 and so on."""
+    top = np.exp2(powers.astype(float))
+    return np.sqrt(top / 2 * (top - 1))
 
 
 def _sum(group: pa.Table) -> pa.Table:
-    """A segment's answers: for each block the counts of its hashes over all blocks, and the segment's totals."""
-    parts = [_hashes(x) for x in group["hashes"].to_pylist()]
+    """A segment of the filter with its totals, and for each block the exact counts of its words in this segment."""
+    parts, asks = [_hashes(x) for x in group["hashes"].to_pylist()], group["words"].to_pylist()
     hashes, counts = np.concatenate(parts), np.concatenate([_counts(x) for x in group["body"].to_pylist()])
     order = np.argsort(hashes)
     hashes = hashes[order]
-    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
-    sums = np.add.reduceat(counts[order], np.flatnonzero(new)) if len(hashes) else counts
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    sums = np.add.reduceat(counts[order], np.flatnonzero(new))
     counts[order] = sums[np.cumsum(new) - 1]
-    answers = np.split(counts, np.cumsum([len(x) for x in parts])[:-1])
-    total = lambda n: pa.array([int(n)] * len(parts), pa.int64())
-    return pa.table({"block": group["block"], "pairs": group["pairs"], "segment": group["segment"], "body": pa.array([_packed(x) for x in answers], pa.binary()),
-                     "tokens": total(sums.sum()), "types": total((sums > 0).sum()), "once": total((sums == 1).sum())})
-
-
-def _scores(group: pa.Table) -> pa.Table:
-    """The scores of a block's documents from its texts and the answers of all segments."""
-    answers: dict[bool | None, list] = {None: [], False: [], True: []}
-    for row in group.select(["pairs", "segment", "body", "tokens", "types", "once"]).to_pylist():
-        answers[row["pairs"]].append(row)
-    texts = pa.ipc.open_stream(answers[None][0]["body"]).read_all()
+    answers = [(block, _packed(x)) for block, words, x in zip(group["block"].to_pylist(), asks, np.split(counts, np.cumsum([len(x) for x in parts])[:-1]), strict=True) if words]
+    gram, learnt = hashes[new], sums > 0
+    words = sums[learnt & (gram & np.uint64(1) == 0)]
+    n, blank = len(answers), [None] * len(answers)
+    return pa.table({"block": pa.array([*(b for b, _ in answers), None], pa.int64()), "segment": pa.array([group["segment"][0].as_py()] * (n + 1), pa.int64()),
+                     "body": pa.array([*(x for _, x in answers), _enter(gram[learnt], sums[learnt]).tobytes()], pa.binary()),
+                     **{name: pa.array([*blank, int(x)], pa.int64()) for name, x in (("tokens", words.sum()), ("types", len(words)), ("once", (words == 1).sum()))}})
+
+
+def _scores(group: pa.Table, tokens: int, types: int, once: int) -> pa.Table:
+    """The scores of a block's documents from its texts, the counts of its words and what the filter holds."""
+    parts: dict[str, list] = {"texts": [], "counts": [], "powers": []}
+    for row in group.select(["kind", "segment", "body"]).to_pylist():
+        parts[row["kind"]].append(row)
+    texts = pa.ipc.open_stream(parts["texts"][0]["body"]).read_all()
     token, first = _tokens(texts["text"])
-    # Segments are ranges of the hashes, so their answers in order are those of the sorted hashes.
-    word, pair = (np.concatenate([_counts(x["body"]) for x in sorted(answers[pairs], key=lambda x: x["segment"])])[at] for pairs, _, at in _distinct(token))
-    tokens, types, once = (sum(x[c] for x in answers[False]) for c in ("tokens", "types", "once"))
+    # Segments are ranges of the hashes, so their counts in order are those of the sorted hashes.
+    exact = np.concatenate([_counts(x["body"]) for x in sorted(parts["counts"], key=lambda x: x["segment"])])[np.unique(_grams(token)[0], return_inverse=True)[1]]
+    # Each n-gram is in one pass; the others have zero for it.
+    powers = sum(np.frombuffer(pa.decompress(x["body"], 2 * len(token), "zstd"), np.uint8) for x in parts["powers"])
+    word, pair = (typical_count(x) for x in powers.reshape(2, -1))
     # Words never seen get as many tokens as there are words seen once. They are taken to be twice as many as
     # those seen, so that each is less likely than any known word.
     rest = min(0.5, (once + 1) / (tokens + 1))
-    chance = np.where(word > 0, (1 - rest) * word / max(tokens, 1), rest / (2 * (types + 1)))
+    chance = np.where(word > 0, np.minimum(1, (1 - rest) * word / max(tokens, 1)), rest / (2 * (types + 1)))
     before = np.concatenate([word[first[1] - 1 : first[1]], word[:-1]])
-    mixed = np.log10(PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * chance)
+    mixed = np.log10(PAIR_SHARE * np.minimum(1, pair / np.maximum(before, 1)) + (1 - PAIR_SHARE) * chance)
     starts, n = first[:-1], np.diff(first)
-    base = np.add.reduceat(np.log10(word + 0.1), starts) - n * np.log10(tokens + 0.1 * (types + 1))
-    return pa.table({"doc_id": texts["doc_id"], "n_tokens": n, "n_known": np.add.reduceat((word > 0).astype(np.int64), starts), "train_tokens": np.full(len(n), tokens),
+    base = np.add.reduceat(np.log10(exact + 0.1), starts) - n * np.log10(tokens + 0.1 * (types + 1))
+    return pa.table({"doc_id": texts["doc_id"], "n_tokens": n, "n_known": np.add.reduceat((exact > 0).astype(np.int64), starts), "train_tokens": np.full(len(n), tokens),
                      "base_score": base, "score": np.add.reduceat(mixed, starts)})
 
 
-def score(documents: DataFrame, trains: Column) -> DataFrame:
+def _passes(counted: DataFrame, segment_bits: int, pass_bytes: int) -> Iterator[Filter]:
+    """The filter in parts of at most ``pass_bytes``, or of one segment."""
+    segments = counted.where("block IS NULL").select("segment", "body")
+    largest = segments.agg(F.max(F.octet_length("body"))).first()[0] or 1
+    step = max(1, pass_bytes // largest)
+    for low in range(0, 1 << segment_bits, step):
+        held = segments.where(F.col("segment").between(low, low + step - 1)).toArrow().sort_by("segment")
+        bodies = [np.frombuffer(x.as_buffer(), np.uint64) for x in held["body"]]
+        sizes = np.zeros(min(step, (1 << segment_bits) - low), np.int64)
+        sizes[held["segment"].to_numpy() - low] = [len(x) for x in bodies]
+        yield Filter(segment_bits, low, np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([np.zeros(0, np.uint64), *bodies]))
+
+
+def score(documents: DataFrame, trains: Column, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Log probabilities of all ``documents`` (doc_id, text), one row each, learnt from the rows where ``trains`` holds.
 
     Returns doc_id, n_tokens, n_known (tokens that the training texts have),
     train_tokens, base_score (log10 under word counts with 0.1 added to each) and
-    score (log10 under the model). Words are those of ``text_blocks`` with A-Z in
-    lower case; each text ends in one more token. A null text has that token
-    alone. Repeated or null ids keep their own scores.
+    score (log10 under the model in the filter). Words are those of ``text_blocks``
+    with A-Z in lower case; each text ends in one more token. A null text has that
+    token alone. Repeated or null ids keep their own scores. ``pass_bytes`` bounds
+    what is broadcast at a time; it doesn't change any score.
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
-    segment_bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    segments = np.arange(1 << segment_bits)
+    rows = documents.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
+    blocks = rows.mapInArrow(_pack, "body binary, n_bytes long").withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    segment_bits = max(1, ((blocks.agg(F.sum("n_bytes")).first()[0] or 0) // SEGMENT_BYTES).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, body in zip(batch["block"].to_pylist(), batch["body"], strict=True):
-                texts = pa.ipc.open_stream(body.as_buffer()).read_all()
-                token, first = _tokens(texts["text"])
-                learnt = np.repeat(texts["trains"].to_numpy(), np.diff(first))
-                for pairs, found, at in _distinct(token):
-                    counts = np.bincount(at[learnt], minlength=len(found))
-                    cuts = np.searchsorted(found >> np.uint64(64 - segment_bits), segments[1:])
-                    # Every segment is asked, also without hashes: its answer has its totals.
-                    yield pa.RecordBatch.from_pydict({
-                        "segment": pa.array(segments, pa.int32()), "pairs": pa.array([pairs] * len(segments), pa.bool_()), "block": pa.array([block] * len(segments), pa.int64()),
-                        "hashes": pa.array([_planes(x) for x in np.split(found, cuts)], pa.binary()), "body": pa.array([_packed(x) for x in np.split(counts, cuts)], pa.binary())})
-
-    rows = documents.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
-    blocks = rows.mapInArrow(_pack, "body binary").withColumn("block", F.monotonically_increasing_id()).checkpoint()
-    answers = blocks.mapInArrow(count, "segment int, pairs boolean, block long, hashes binary, body binary").groupBy("segment", "pairs").applyInArrow(
-        _sum, "block long, pairs boolean, segment int, body binary, tokens long, types long, once long")
+        for block, texts in _blocks(batches):
+            token, first = _tokens(texts["text"])
+            learnt = np.repeat(texts["trains"].to_numpy(), np.diff(first))
+            word, pair = _grams(token)
+            found, at = np.unique(word, return_inverse=True)
+            # All words are sent, for their counts come back; of the pairs only those to learn.
+            for words, grams, counts in ((True, found, np.bincount(at[learnt], minlength=len(found))), (False, *np.unique(pair[learnt], return_counts=True))):
+                segments, cuts = np.unique(grams >> np.uint64(64 - segment_bits), return_index=True)
+                n = len(segments)
+                yield pa.RecordBatch.from_pydict({
+                    "segment": pa.array(segments.astype(np.int64)), "words": pa.array([words] * n, pa.bool_()), "block": pa.array([block] * n, pa.int64()),
+                    "hashes": pa.array([_planes(x) for x in np.split(grams, cuts[1:])][:n], pa.binary()), "body": pa.array([_packed(x) for x in np.split(counts, cuts[1:])][:n], pa.binary())})
+
+    counted = blocks.mapInArrow(count, "segment long, words boolean, block long, hashes binary, body binary").groupBy("segment").applyInArrow(
+        _sum, "block long, segment long, body binary, tokens long, types long, once long").checkpoint()
+    totals = [x or 0 for x in counted.agg(F.sum("tokens"), F.sum("types"), F.sum("once")).first()]
+
+    def ask(part: Filter) -> DataFrame:
+        sent = spark.sparkContext.broadcast(part)
+
+        def powers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, texts in _blocks(batches):
+                found = np.concatenate([sent.value.powers(x) for x in _grams(_tokens(texts["text"])[0])])
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "body": pa.array([pa.compress(found.tobytes(), "zstd", asbytes=True)], pa.binary())})
+
+        return blocks.select("block", "body").mapInArrow(powers, "block long, body binary").withColumn("kind", F.lit("powers"))
+
+    known = blocks.select("block", "body", F.lit("texts").alias("kind"))
+    for part in _passes(counted, segment_bits, pass_bytes):
+        known = known.unionByName(ask(part))
+    known = known.withColumn("segment", F.lit(None).cast("long")).unionByName(counted.where("block IS NOT NULL").select("block", "body", F.lit("counts").alias("kind"), "segment"))
     result = StructType([documents.schema["doc_id"]]).add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double").add("score", "double")
-    return answers.unionByName(blocks, allowMissingColumns=True).groupBy("block").applyInArrow(_scores, result)
+
+    def scores(group: pa.Table) -> pa.Table:
+        return _scores(group, *totals)
+
+    return known.groupBy("block").applyInArrow(scores, result)

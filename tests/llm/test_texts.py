@@ -208,11 +208,28 @@ def test_language_model_totals_and_reference_score(documents, nothing):
 def test_language_model_counts_every_pair(spark):
     rows = [(k, f"w{k} v{k}") for k in range(50)]  # each pair is seen once
     rows += [(100 + k, f"w{k} v{k + 1}") for k in range(49)]  # held out
-    found = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score(frame, F.col("doc_id") < 100).collect()}
+    ends = np.sqrt(32 * 63)  # 50 texts end: the filter knows that it is 32 to 63
     word = lambda count: 0.8 * 0.5 * count / 150  # words seen once leave half of the mass to unseen ones
-    seen = np.log10(0.2 / 50 + word(1)) + np.log10(0.2 + word(1)) + np.log10(0.2 + word(50))
+    seen = np.log10(0.2 / ends + word(1)) + np.log10(0.2 + word(1)) + np.log10(0.2 + word(ends))
     assert np.allclose([found[k] for k in range(50)], seen)
-    assert np.allclose([found[100 + k] for k in range(49)], seen - np.log10(0.2 + word(1)) + np.log10(word(1)))
+    unseen = seen - np.log10(0.2 + word(1)) + np.log10(word(1))
+    assert sum(np.isclose(found[100 + k], unseen) for k in range(49)) >= 47  # the filter may take a few pairs for known
+    in_passes = {r.doc_id: r.score for r in language_model.score(frame, F.col("doc_id") < 100, pass_bytes=1).collect()}
+    assert in_passes == found
+
+
+def test_filter_holds_every_count():
+    rng = np.random.default_rng(3)
+    gram = np.unique(rng.integers(0, 2**62, 20000, dtype=np.uint64))
+    count = rng.zipf(1.6, len(gram)).clip(1, 10**6)
+    cells = language_model._enter(gram, count)
+    held = language_model.Filter(1, 0, np.array([0, len(cells)]), cells)
+    powers, exact = held.powers(gram), np.floor(np.log2(count)) + 1
+    assert (powers >= exact).all() and np.mean(powers > exact) < 0.02
+    assert np.mean(held.powers(rng.integers(0, 2**62, 20000, dtype=np.uint64)) > 0) < 0.02
+    assert not held.powers(gram | np.uint64(1 << 63)).any()  # another segment
 
 
 def test_unknown_words_score_below_rare_ones(spark):
