@@ -1,9 +1,11 @@
 """Toxicity of whole texts by a weighted grammar of abusive clauses.
 
-Insults and threats are looked up in the text; the clauses that hold any are
-read by transducers one after another. Negation and reported speech lower the
-weight of what they govern, a person addressed nearby raises it, and a threat
-counts only against someone. The sum over all clauses becomes a probability.
+Each rule is a finite-state transducer: insults and threats become attacks, a
+person addressed nearby makes them stronger and is what a threat needs, negation
+and reported speech make them weaker. The transducers are composed into one
+machine. It reads every clause that has an insult or threat, and the clause
+weighs what its best reading gives. The sum over all clauses becomes a
+probability.
 
 Which words are insults, and what they weigh, is learnt from labelled
 documents: whole words, or beginnings of words where endings vary.
@@ -13,7 +15,8 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -29,18 +32,22 @@ from ledgerspark.plans.workspace import checkpoint_dir
 KNOWN_INSULTS = ("idiot$ moron$ scum$ stupid$ pathetic$ worthless$ disgusting$ imbecile$ dumbass$ asshole$ "
                  "arschloch$ vollidiot$ abschaum$ connard$ connasse$ imbécile$ pendejo$ gilipollas$ cabrón$").split()
 KNOWN_WEIGHT = 4.0
-THREATS = frozenset("kill hurt destroy strangle murder töten umbringen tuer frapper matar golpear".split())
 THREAT_WEIGHT = 3.0
-TARGETS = frozenset("you your he she they him her them du dich dir euch ihr tu toi vous lui tú te usted ustedes él ella".split())
-NEGATIONS = frozenset("not never no isn't aren't don't nicht kein keine nie pas jamais nunca".split())
-REPORTS = frozenset("said says wrote quoted called claims sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
+#: Words with a part in the grammar besides insults, in the same languages.
+LEXICON = {
+    "threat": "kill hurt destroy strangle murder töten umbringen tuer frapper matar golpear",
+    "target": "you your he she they him her them du dich dir euch ihr tu toi vous lui tú te usted ustedes él ella",
+    "negation": "not never no isn't aren't don't nicht kein keine nie pas jamais nunca",
+    "report": "said says wrote quoted called claims sagte schrieb nannte dit écrit appelé dijo escribió llamó",
+}
+ROLES = {word: role for role, words in LEXICON.items() for word in words.split()}
 #: How many words a negation or a target reaches, and what negation, report and target do to a weight.
 REACH, NEGATED, REPORTED, TARGETED = 3, 0.6, 0.6, 1.2
 
 #: Labelled documents that are learnt from at most: toxic ones, others.
 SAMPLE = (4096, 8192)
-#: A learnt term needs this log-odds and this log-odds times toxic documents; this many terms are kept at most.
-LEAST_ODDS, LEAST_EVIDENCE, TERMS = 3.0, 25.0, 2000
+#: A learnt term needs this log-odds and this log-odds times toxic documents.
+LEAST_ODDS, LEAST_EVIDENCE = 3.0, 25.0
 CLAUSES = re.compile(r"[.!?;:\n]+")
 WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -54,11 +61,102 @@ class Grammar:
     coefficients: tuple[float, float, float] = (2.0, 0.5, -2.5)
 
 
+#: What a transducer does with a symbol in a state: any number of (symbol written, factor, next state).
+Step = Callable[[object, str], list[tuple[str, float, object]]]
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """A weighted finite-state transducer that writes one symbol for each that it reads. A reading counts if it ends in a final state."""
+
+    start: object
+    step: Step
+    final: Callable[[object], bool] = lambda state: True
+
+    def then(self, after: Transducer) -> Transducer:
+        """The composition: ``after`` reads what this one writes, and factors multiply."""
+
+        def step(state, symbol):
+            return [(last, factor * more, (own, other)) for written, factor, own in self.step(state[0], symbol) for last, more, other in after.step(state[1], written)]
+
+        return Transducer((self.start, after.start), step, lambda state: self.final(state[0]) and after.final(state[1]))
+
+
+def _insult(state: None, symbol: str) -> list:
+    return [("attack" if symbol == "insult" else symbol, 1.0, None)]
+
+
+def _threat(state: None, symbol: str) -> list:
+    """A threat is meant as one or is a harmless word; which, the target decides."""
+    return [("menace", 1.0, None), ("word", 1.0, None)] if symbol == "threat" else [(symbol, 1.0, None)]
+
+
+def _target(state: tuple[int, int], symbol: str) -> list:
+    """The state has how many more words a target before reaches, and within how many words one must follow (0: none need)."""
+    reached, due = state
+    if symbol == "target":
+        return [(symbol, 1.0, (REACH, 0))]
+    if due == 1:
+        return []
+    after = max(0, reached - 1), max(0, due - 1)
+    if symbol not in ("attack", "menace"):
+        return [(symbol, 1.0, after)]
+    if reached:
+        return [("attack", TARGETED, after)]
+    followed = [("attack", TARGETED, (0, due - 1 if due else REACH))]
+    return followed if symbol == "menace" else [("attack", 1.0, after), *followed]
+
+
+def _negation(state: int, symbol: str) -> list:
+    """The state has how many more words a negation before reaches."""
+    return [(symbol, NEGATED if state and symbol == "attack" else 1.0, REACH if symbol == "negation" else max(0, state - 1))]
+
+
+def _reported_speech(state: bool, symbol: str) -> list:
+    return [(symbol, REPORTED if state and symbol == "attack" else 1.0, state or symbol == "report")]
+
+
+CLAUSE = Transducer(None, _insult).then(Transducer(None, _threat)).then(Transducer((0, 0), _target, lambda state: state[1] == 0)).then(
+    Transducer(0, _negation)).then(Transducer(False, _reported_speech))
+
+
+@functools.lru_cache(maxsize=1)
+def _arcs() -> tuple[dict[tuple[int, str], list[tuple[float, int]]], frozenset[int]]:
+    """The composed machine as a table: for each numbered state and symbol the factors of attacks (0 for other words) and next states; and the final states."""
+    numbers, arcs = {CLAUSE.start: 0}, {}
+    states = [CLAUSE.start]
+    for state in states:  # grows while it is read
+        for symbol in ("word", "insult", *LEXICON):
+            arcs[numbers[state], symbol] = found = []
+            for written, factor, after in CLAUSE.step(state, symbol):
+                if after not in numbers:
+                    numbers[after] = len(states)
+                    states.append(after)
+                found.append((factor if written == "attack" else 0.0, numbers[after]))
+    return arcs, frozenset(numbers[x] for x in states if CLAUSE.final(x))
+
+
+def clause_weight(symbols: list[str], weights: list[float]) -> float:
+    """The weight of a clause's best reading: the sum of its attacks' weights, each times its factor."""
+    arcs, final = _arcs()
+    best = {0: 0.0}
+    for symbol, weight in zip(symbols, weights, strict=True):
+        after: dict[int, float] = {}
+        for state, total in best.items():
+            for factor, number in arcs[state, symbol]:
+                gained = total + factor * weight
+                if gained >= after.get(number, 0.0):
+                    after[number] = gained
+        best = after
+    return max(total for state, total in best.items() if state in final)
+
+
 @functools.lru_cache(maxsize=2)
 def _automaton(insults: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for term, weight in [*((f"{x}$", THREAT_WEIGHT) for x in sorted(THREATS)), *insults]:
-        found.add_word(term.rstrip("$"), (len(term.rstrip("$")), term.endswith("$"), weight, term.rstrip("$") in THREATS))
+    for term, weight in [*((f"{x}$", THREAT_WEIGHT) for x in LEXICON["threat"].split()), *insults]:
+        word = term.rstrip("$")
+        found.add_word(word, (len(word), term.endswith("$"), weight, ROLES.get(word) == "threat"))
     found.make_automaton()
     return found
 
@@ -73,20 +171,6 @@ def _hits(text: str, automaton: ahocorasick.Automaton) -> dict[int, tuple[float,
     return found
 
 
-def _negation(words: list[str], weights: dict[int, tuple[float, bool]]) -> dict[int, tuple[float, bool]]:
-    return {k: (w * NEGATED if NEGATIONS & {*words[max(0, k - REACH) : k]} else w, threat) for k, (w, threat) in weights.items()}
-
-
-def _reported_speech(words: list[str], weights: dict[int, tuple[float, bool]]) -> dict[int, tuple[float, bool]]:
-    since = next((k for k, word in enumerate(words) if word in REPORTS), len(words))
-    return {k: (w * REPORTED if k > since else w, threat) for k, (w, threat) in weights.items()}
-
-
-def _target(words: list[str], weights: dict[int, tuple[float, bool]]) -> dict[int, tuple[float, bool]]:
-    near = {k: bool(TARGETS & {*words[max(0, k - REACH) : k + REACH + 1]}) for k in weights}
-    return {k: (w * TARGETED if near[k] else w, threat) for k, (w, threat) in weights.items() if near[k] or not threat}
-
-
 def measure(text: str, insults: tuple[tuple[str, float], ...]) -> tuple[float, float]:
     """The logarithm of the total weight of all clauses plus one, and the total per hundred words, 20 at most."""
     text = text.lower()
@@ -94,15 +178,17 @@ def measure(text: str, insults: tuple[tuple[str, float], ...]) -> tuple[float, f
     if not hits:
         return 0.0, 0.0
     total, start = 0.0, 0
-    places = sorted(hits)
+    places = deque(sorted(hits))
     for stop in [*(m.start() for m in CLAUSES.finditer(text)), len(text)]:
         if places and places[0] < stop:
-            words = [(m.start() + start, m[0]) for m in WORDS.finditer(text[start:stop])]
-            weights = {k: hits[at] for k, (at, _) in enumerate(words) if at in hits}
-            for transducer in (_negation, _reported_speech, _target):
-                weights = transducer([word for _, word in words], weights)
-            total += sum(w for w, _ in weights.values())
-            places = [x for x in places if x >= stop]
+            symbols, weights = [], []
+            for m in WORDS.finditer(text, start, stop):
+                weight, threat = hits.get(m.start(), (0.0, False))
+                symbols.append(("threat" if threat else "insult") if weight else ROLES.get(m[0], "word"))
+                weights.append(weight)
+            total += clause_weight(symbols, weights)
+            while places and places[0] < stop:
+                places.popleft()
         start = stop
     return float(np.log1p(total)), min(20.0, 100 * total / (1 + text.count(" ")))
 
@@ -122,11 +208,14 @@ def _terms(sample: DataFrame) -> list[tuple[str, float]]:
     rated = counts.withColumn("odds", odds).where((F.col("odds") >= LEAST_ODDS) & (F.col("odds") * F.col("t") >= LEAST_EVIDENCE))
     kept: dict[str, float] = {}
     taken: set[str] = set()
+    beginnings: set[str] = set()
     # Of terms with the same evidence the longest comes first; what begins a kept term, or begins with one, is left out.
-    for row in rated.orderBy(F.desc(F.round(F.col("odds") * F.col("t"), 6)), F.desc(F.length("term")), "term").limit(TERMS).collect():
+    for row in rated.orderBy(F.desc(F.round(F.col("odds") * F.col("t"), 6)), F.desc(F.length("term")), "term").collect():
         word = row.term.rstrip("$")
-        if word not in taken and not any(word[:n] in {x.rstrip("$") for x in kept if not x.endswith("$")} for n in range(4, len(word))):
+        if word not in taken and not any(word[:n] in beginnings for n in range(4, len(word))):
             kept[row.term] = float(row.odds)
+            if word == row.term:
+                beginnings.add(word)
             taken.update(word[:n] for n in range(1, len(word) + 1))
     return sorted(kept.items())
 

@@ -257,6 +257,32 @@ def test_toxicity_learns_unknown_insults(spark, nothing):
     assert plain > denied > 0 == toxicity.measure("kill the lights", preset.insults)[0] and toxicity.measure("i will kill you", preset.insults)[0] > 0
 
 
+def test_clause_weight_is_that_of_each_attack_on_its_own():
+    rng = np.random.default_rng(11)
+    symbols = ["word", "insult", "threat", "target", "negation", "report"]
+
+    def expected(clause, weights):
+        total = 0.0
+        for k, (symbol, weight) in enumerate(zip(clause, weights, strict=True)):
+            near = "target" in clause[max(0, k - 3) : k + 4]
+            if symbol == "insult" or symbol == "threat" and near:
+                total += weight * (1.2 if near else 1) * (0.6 if "negation" in clause[max(0, k - 3) : k] else 1) * (0.6 if "report" in clause[:k] else 1)
+        return total
+
+    for _ in range(3000):
+        clause = rng.choice(symbols, rng.integers(0, 14), p=[0.4, 0.2, 0.15, 0.1, 0.1, 0.05]).tolist()
+        weights = [float(rng.integers(1, 9)) if x in ("insult", "threat") else 0.0 for x in clause]
+        assert np.isclose(toxicity.clause_weight(clause, weights), expected(clause, weights)), clause
+
+
+def test_toxicity_of_odd_texts(spark):
+    long = "a calm sentence. " * 60000
+    rows = [(1, None), (2, ""), (3, "fine words"), (4, long), (4, long), (5, "you idiot " * 50000), (None, "you are an idiot, you moron")]
+    grammar = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(None, None), (1, None)], "doc_id long, toxic int"))
+    found = [r.p for r in spark.createDataFrame(rows, "doc_id long, text string").select(toxicity.score("text", grammar).alias("p")).collect()]
+    assert len({*found[:5]}) == 1 and found[0] < 0.5 < min(found[5:])
+
+
 def test_language(spark, documents, nothing):
     one, two = "the of and which that with from this have", "der die und nicht mit sich von das ist auch"
     rng = np.random.default_rng(8)
