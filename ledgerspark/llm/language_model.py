@@ -5,8 +5,9 @@ enters the filter as its order of magnitude: an n-gram seen c times is entered
 once for each power of two up to c. Texts are scored by asking the filter for one
 power after another until it denies one, so an n-gram costs a few bits however
 long it is. The filter has room for every n-gram. It consists of segments, ranges
-of the hash space, and as many segments are broadcast at a time as fit a fixed
-size: a larger corpus takes more passes, not more memory.
+of the hash space, of bounded size. All are broadcast together if they fit a fixed
+size; beyond it the n-grams of the texts are sent to the segments instead, so a
+larger corpus takes more tasks, not more memory. The answers are the same.
 
 Exact counts of words, for the reference score, go back to the texts by a shuffle.
 """
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,10 +35,10 @@ PAIR_SHARE = 0.2
 BLOCK_BYTES = 16 << 20
 #: Bytes of text for each segment of the hash space.
 SEGMENT_BYTES = 16 << 20
-#: Bytes of the filter that are broadcast at a time.
-PASS_BYTES = 96 << 20
-#: Bits of the filter for each entry. Four are set, all in one 64-bit cell, so about one absent entry in 200 seems present.
-ENTRY_BITS = 16
+#: Bytes up to which the whole filter is broadcast.
+BROADCAST_BYTES = 96 << 20
+#: Bits of the filter for each entry. Four are set, all in one 64-bit cell, so about one absent entry in 100 seems present.
+ENTRY_BITS = 12
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,9 +54,12 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each token, which are even, and of each token with the one before it, which are odd."""
+    """Hashes of each token, which are even, and of each token with the one before it, which are odd.
+
+    Pairs are only looked up in the filter, for which 48 bits tell them apart well enough.
+    """
     before = np.concatenate([[END], token[:-1]]) if len(token) else token
-    return token & ~np.uint64(1), tb.mix(before * np.uint64(7) + token) | np.uint64(1)
+    return token & ~np.uint64(1), tb.mix(before * np.uint64(7) + token) & ~np.uint64(0xFFFF) | np.uint64(1)
 
 
 def _planes(hashes: np.ndarray) -> bytes:
@@ -120,6 +125,15 @@ class Filter:
     first: np.ndarray
     cells: np.ndarray
 
+    @staticmethod
+    def of(segment_bits: int, bodies: dict[int, bytes]) -> Filter:
+        """The segments with these numbers; those between them are empty."""
+        low = min(bodies, default=0)
+        cells = {k: np.frombuffer(bodies[k], np.uint64) for k in sorted(bodies)}
+        sizes = np.zeros(max(bodies, default=-1) + 1 - low, np.int64)
+        sizes[np.array([*cells], np.int64) - low] = [len(x) for x in cells.values()]
+        return Filter(segment_bits, low, np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([np.zeros(0, np.uint64), *cells.values()]))
+
     def powers(self, gram: np.ndarray) -> np.ndarray:
         """How many powers of two the filter holds for each n-gram. None for n-grams of other segments."""
         segment = (gram >> np.uint64(64 - self.segment_bits)).astype(np.int64) - self.low
@@ -142,16 +156,25 @@ def typical_count(powers: np.ndarray) -> np.ndarray:
     return np.sqrt(top / 2 * (top - 1))
 
 
+def _by_segment(segment_bits: int, block: int, kind: str, grams: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
+    """Sorted n-grams of a block, with their counts if given, as one row for each segment that has any."""
+    segments, cuts = np.unique(grams >> np.uint64(64 - segment_bits), return_index=True)
+    n = len(segments)
+    bodies = [None] * n if counts is None else [_packed(x) for x in np.split(counts, cuts[1:])][:n]
+    return pa.RecordBatch.from_pydict({"segment": pa.array(segments.astype(np.int64)), "kind": pa.array([kind] * n, pa.string()), "block": pa.array([block] * n, pa.int64()),
+                                       "hashes": pa.array([_planes(x) for x in np.split(grams, cuts[1:])][:n], pa.binary()), "body": pa.array(bodies, pa.binary())})
+
+
 def _sum(group: pa.Table) -> pa.Table:
     """A segment of the filter with its totals, and for each block the exact counts of its words in this segment."""
-    parts, asks = [_hashes(x) for x in group["hashes"].to_pylist()], group["words"].to_pylist()
+    parts, asks = [_hashes(x) for x in group["hashes"].to_pylist()], group["kind"].to_pylist()
     hashes, counts = np.concatenate(parts), np.concatenate([_counts(x) for x in group["body"].to_pylist()])
     order = np.argsort(hashes)
     hashes = hashes[order]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     sums = np.add.reduceat(counts[order], np.flatnonzero(new))
     counts[order] = sums[np.cumsum(new) - 1]
-    answers = [(block, _packed(x)) for block, words, x in zip(group["block"].to_pylist(), asks, np.split(counts, np.cumsum([len(x) for x in parts])[:-1]), strict=True) if words]
+    answers = [(block, _packed(x)) for block, kind, x in zip(group["block"].to_pylist(), asks, np.split(counts, np.cumsum([len(x) for x in parts])[:-1]), strict=True) if kind == "words"]
     gram, learnt = hashes[new], sums > 0
     words = sums[learnt & (gram & np.uint64(1) == 0)]
     n, blank = len(answers), [None] * len(answers)
@@ -160,18 +183,25 @@ def _sum(group: pa.Table) -> pa.Table:
                      **{name: pa.array([*blank, int(x)], pa.int64()) for name, x in (("tokens", words.sum()), ("types", len(words)), ("once", (words == 1).sum()))}})
 
 
+def _answer(group: pa.Table, segment_bits: int) -> pa.Table:
+    """What one segment of the filter holds of the n-grams that the blocks sent to it."""
+    segment, cells = group["segment"][0].as_py(), [x for x in group.select(["kind", "body"]).to_pylist() if x["kind"] == "filter"]
+    asked = group.filter(pc.not_equal(group["kind"], "filter"))
+    held = Filter.of(segment_bits, {segment: x["body"] for x in cells})
+    return asked.select(["block", "kind", "segment"]).append_column("body", pa.array([held.powers(_hashes(x)).tobytes() for x in asked["hashes"].to_pylist()], pa.binary()))
+
+
 def _scores(group: pa.Table, tokens: int, types: int, once: int) -> pa.Table:
     """The scores of a block's documents from its texts, the counts of its words and what the filter holds."""
-    parts: dict[str, list] = {"texts": [], "counts": [], "powers": []}
-    for row in group.select(["kind", "segment", "body"]).to_pylist():
-        parts[row["kind"]].append(row)
-    texts = pa.ipc.open_stream(parts["texts"][0]["body"]).read_all()
+    parts: dict[str, list] = {"texts": [], "counts": [], "words": [], "pairs": []}
+    # Segments are ranges of the hashes, so their answers in order are those of the sorted hashes.
+    for row in group.select(["kind", "segment", "body"]).sort_by("segment").to_pylist():
+        parts[row["kind"]].append(row["body"])
+    texts = pa.ipc.open_stream(parts["texts"][0]).read_all()
     token, first = _tokens(texts["text"])
-    # Segments are ranges of the hashes, so their counts in order are those of the sorted hashes.
-    exact = np.concatenate([_counts(x["body"]) for x in sorted(parts["counts"], key=lambda x: x["segment"])])[np.unique(_grams(token)[0], return_inverse=True)[1]]
-    # Each n-gram is in one pass; the others have zero for it.
-    powers = sum(np.frombuffer(pa.decompress(x["body"], 2 * len(token), "zstd"), np.uint8) for x in parts["powers"])
-    word, pair = (typical_count(x) for x in powers.reshape(2, -1))
+    words, pairs = (np.unique(x, return_inverse=True)[1] for x in _grams(token))
+    exact = np.concatenate([_counts(x) for x in parts["counts"]])[words]
+    word, pair = (typical_count(np.frombuffer(b"".join(parts[kind]), np.uint8))[at] for kind, at in (("words", words), ("pairs", pairs)))
     # Words never seen get as many tokens as there are words seen once. They are taken to be twice as many as
     # those seen, so that each is less likely than any known word.
     rest = min(0.5, (once + 1) / (tokens + 1))
@@ -184,28 +214,43 @@ def _scores(group: pa.Table, tokens: int, types: int, once: int) -> pa.Table:
                      "base_score": base, "score": np.add.reduceat(mixed, starts)})
 
 
-def _passes(counted: DataFrame, segment_bits: int, pass_bytes: int) -> Iterator[Filter]:
-    """The filter in parts of at most ``pass_bytes``, or of one segment."""
-    segments = counted.where("block IS NULL").select("segment", "body")
-    largest = segments.agg(F.max(F.octet_length("body"))).first()[0] or 1
-    step = max(1, pass_bytes // largest)
-    for low in range(0, 1 << segment_bits, step):
-        held = segments.where(F.col("segment").between(low, low + step - 1)).toArrow().sort_by("segment")
-        bodies = [np.frombuffer(x.as_buffer(), np.uint64) for x in held["body"]]
-        sizes = np.zeros(min(step, (1 << segment_bits) - low), np.int64)
-        sizes[held["segment"].to_numpy() - low] = [len(x) for x in bodies]
-        yield Filter(segment_bits, low, np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([np.zeros(0, np.uint64), *bodies]))
+def _ask(blocks: DataFrame, segments: DataFrame, segment_bits: int, broadcast_bytes: int) -> DataFrame:
+    """For each block what the filter holds of its distinct words and pairs, in the order of their hashes."""
+    spark, schema = blocks.sparkSession, "block long, kind string, segment long, body binary"
+    if (segments.agg(F.sum(F.octet_length("body"))).first()[0] or 0) > broadcast_bytes:
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, texts in _blocks(batches):
+                for kind, grams in zip(("words", "pairs"), _grams(_tokens(texts["text"])[0]), strict=True):
+                    yield _by_segment(segment_bits, block, kind, np.unique(grams))
+
+        def answer(group: pa.Table) -> pa.Table:
+            return _answer(group, segment_bits)
+
+        asked = blocks.select("block", "body").mapInArrow(ask, "segment long, kind string, block long, hashes binary, body binary")
+        return asked.unionByName(segments.withColumn("kind", F.lit("filter")), allowMissingColumns=True).groupBy("segment").applyInArrow(answer, schema).checkpoint()
+    sent = spark.sparkContext.broadcast(Filter.of(segment_bits, {x.segment: x.body for x in segments.toLocalIterator()}))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in _blocks(batches):
+            for kind, grams in zip(("words", "pairs"), _grams(_tokens(texts["text"])[0]), strict=True):
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "kind": [kind], "segment": pa.array([0], pa.int64()),
+                                                  "body": pa.array([sent.value.powers(np.unique(grams)).tobytes()], pa.binary())})
 
+    found = blocks.select("block", "body").mapInArrow(look_up, schema).checkpoint()
+    sent.destroy()
+    return found
 
-def score(documents: DataFrame, trains: Column, pass_bytes: int = PASS_BYTES) -> DataFrame:
+
+def score(documents: DataFrame, trains: Column, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Log probabilities of all ``documents`` (doc_id, text), one row each, learnt from the rows where ``trains`` holds.
 
     Returns doc_id, n_tokens, n_known (tokens that the training texts have),
     train_tokens, base_score (log10 under word counts with 0.1 added to each) and
     score (log10 under the model in the filter). Words are those of ``text_blocks``
     with A-Z in lower case; each text ends in one more token. A null text has that
-    token alone. Repeated or null ids keep their own scores. ``pass_bytes`` bounds
-    what is broadcast at a time; it doesn't change any score.
+    token alone. Repeated or null ids keep their own scores. ``broadcast_bytes``
+    bounds what is broadcast; it doesn't change any score.
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
@@ -220,31 +265,15 @@ def score(documents: DataFrame, trains: Column, pass_bytes: int = PASS_BYTES) ->
             word, pair = _grams(token)
             found, at = np.unique(word, return_inverse=True)
             # All words are sent, for their counts come back; of the pairs only those to learn.
-            for words, grams, counts in ((True, found, np.bincount(at[learnt], minlength=len(found))), (False, *np.unique(pair[learnt], return_counts=True))):
-                segments, cuts = np.unique(grams >> np.uint64(64 - segment_bits), return_index=True)
-                n = len(segments)
-                yield pa.RecordBatch.from_pydict({
-                    "segment": pa.array(segments.astype(np.int64)), "words": pa.array([words] * n, pa.bool_()), "block": pa.array([block] * n, pa.int64()),
-                    "hashes": pa.array([_planes(x) for x in np.split(grams, cuts[1:])][:n], pa.binary()), "body": pa.array([_packed(x) for x in np.split(counts, cuts[1:])][:n], pa.binary())})
-
-    counted = blocks.mapInArrow(count, "segment long, words boolean, block long, hashes binary, body binary").groupBy("segment").applyInArrow(
+            yield _by_segment(segment_bits, block, "words", found, np.bincount(at[learnt], minlength=len(found)))
+            yield _by_segment(segment_bits, block, "pairs", *np.unique(pair[learnt], return_counts=True))
+
+    counted = blocks.mapInArrow(count, "segment long, kind string, block long, hashes binary, body binary").groupBy("segment").applyInArrow(
         _sum, "block long, segment long, body binary, tokens long, types long, once long").checkpoint()
     totals = [x or 0 for x in counted.agg(F.sum("tokens"), F.sum("types"), F.sum("once")).first()]
-
-    def ask(part: Filter) -> DataFrame:
-        sent = spark.sparkContext.broadcast(part)
-
-        def powers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, texts in _blocks(batches):
-                found = np.concatenate([sent.value.powers(x) for x in _grams(_tokens(texts["text"])[0])])
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "body": pa.array([pa.compress(found.tobytes(), "zstd", asbytes=True)], pa.binary())})
-
-        return blocks.select("block", "body").mapInArrow(powers, "block long, body binary").withColumn("kind", F.lit("powers"))
-
-    known = blocks.select("block", "body", F.lit("texts").alias("kind"))
-    for part in _passes(counted, segment_bits, pass_bytes):
-        known = known.unionByName(ask(part))
-    known = known.withColumn("segment", F.lit(None).cast("long")).unionByName(counted.where("block IS NOT NULL").select("block", "body", F.lit("counts").alias("kind"), "segment"))
+    found = _ask(blocks, counted.where("block IS NULL").select("segment", "body"), segment_bits, broadcast_bytes)
+    known = blocks.select("block", F.lit("texts").alias("kind"), F.lit(0).cast("long").alias("segment"), "body").unionByName(
+        counted.where("block IS NOT NULL").select("block", F.lit("counts").alias("kind"), "segment", "body")).unionByName(found)
     result = StructType([documents.schema["doc_id"]]).add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double").add("score", "double")
 
     def scores(group: pa.Table) -> pa.Table:

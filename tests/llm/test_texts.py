@@ -213,11 +213,12 @@ def test_language_model_counts_every_pair(spark):
     ends = np.sqrt(32 * 63)  # 50 texts end: the filter knows that it is 32 to 63
     word = lambda count: 0.8 * 0.5 * count / 150  # words seen once leave half of the mass to unseen ones
     seen = np.log10(0.2 / ends + word(1)) + np.log10(0.2 + word(1)) + np.log10(0.2 + word(ends))
-    assert np.allclose([found[k] for k in range(50)], seen)
+    # Each text asks for six entries that the filter lacks, and about one in 100 of those seems present.
+    assert sum(np.isclose(found[k], seen) for k in range(50)) >= 44
     unseen = seen - np.log10(0.2 + word(1)) + np.log10(word(1))
-    assert sum(np.isclose(found[100 + k], unseen) for k in range(49)) >= 47  # the filter may take a few pairs for known
-    in_passes = {r.doc_id: r.score for r in language_model.score(frame, F.col("doc_id") < 100, pass_bytes=1).collect()}
-    assert in_passes == found
+    assert sum(np.isclose(found[100 + k], unseen) for k in range(49)) >= 43
+    routed = {r.doc_id: r.score for r in language_model.score(frame, F.col("doc_id") < 100, broadcast_bytes=0).collect()}
+    assert routed == found
 
 
 def test_filter_holds_every_count():
