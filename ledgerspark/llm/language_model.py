@@ -5,9 +5,10 @@ enters the filter as its order of magnitude: an n-gram seen c times is entered
 once for each power of two up to c. Texts are scored by asking the filter for one
 power after another until it denies one, so an n-gram costs a few bits however
 long it is. The filter has room for every n-gram. It consists of segments, ranges
-of the hash space, of bounded size. All are broadcast together if they fit a fixed
-size; beyond it the n-grams of the texts are sent to the segments instead, so a
-larger corpus takes more tasks, not more memory. The answers are the same.
+of the hash space, of bounded size. For texts so short that the filter must fit a
+fixed size, it is broadcast; for others each segment answers for the n-grams that
+were sent to it for counting, so a larger corpus takes more tasks, not more memory.
+The answers are the same.
 
 Exact counts of words, for the reference score, go back to the texts by a shuffle.
 """
@@ -19,7 +20,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,10 +35,12 @@ PAIR_SHARE = 0.2
 BLOCK_BYTES = 16 << 20
 #: Bytes of text for each segment of the hash space.
 SEGMENT_BYTES = 16 << 20
-#: Bytes up to which the whole filter is broadcast.
-BROADCAST_BYTES = 96 << 20
+#: The filter is broadcast if it can't have more bytes than this.
+BROADCAST_BYTES = 256 << 20
 #: Bits of the filter for each entry. Four are set, all in one 64-bit cell, so about one absent entry in 100 seems present.
 ENTRY_BITS = 12
+#: The most entries that a byte of text can make: a text of one letter has that word and two pairs.
+ENTRIES_PER_BYTE = 3
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,39 +158,41 @@ def typical_count(powers: np.ndarray) -> np.ndarray:
     return np.sqrt(top / 2 * (top - 1))
 
 
-def _by_segment(segment_bits: int, block: int, kind: str, grams: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
-    """Sorted n-grams of a block, with their counts if given, as one row for each segment that has any."""
+def _by_segment(segment_bits: int, block: int, kind: str, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted n-grams of a block with their counts, as one row for each segment that has any."""
     segments, cuts = np.unique(grams >> np.uint64(64 - segment_bits), return_index=True)
     n = len(segments)
-    bodies = [None] * n if counts is None else [_packed(x) for x in np.split(counts, cuts[1:])][:n]
+    bodies = [_packed(x) for x in np.split(counts, cuts[1:])][:n]
     return pa.RecordBatch.from_pydict({"segment": pa.array(segments.astype(np.int64)), "kind": pa.array([kind] * n, pa.string()), "block": pa.array([block] * n, pa.int64()),
                                        "hashes": pa.array([_planes(x) for x in np.split(grams, cuts[1:])][:n], pa.binary()), "body": pa.array(bodies, pa.binary())})
 
 
-def _sum(group: pa.Table) -> pa.Table:
-    """A segment of the filter with its totals, and for each block the exact counts of its words in this segment."""
-    parts, asks = [_hashes(x) for x in group["hashes"].to_pylist()], group["kind"].to_pylist()
+def _sum(group: pa.Table, segment_bits: int, answers: bool) -> pa.Table:
+    """A segment's totals and, for each block, the exact counts of its words in this segment.
+
+    The segment of the filter comes with them, or if ``answers`` what it holds of each block's words and pairs.
+    """
+    parts, segment = [_hashes(x) for x in group["hashes"].to_pylist()], group["segment"][0].as_py()
     hashes, counts = np.concatenate(parts), np.concatenate([_counts(x) for x in group["body"].to_pylist()])
     order = np.argsort(hashes)
     hashes = hashes[order]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    which, gram = np.empty(len(order), np.int64), hashes[new]
+    which[order] = np.cumsum(new) - 1
     sums = np.add.reduceat(counts[order], np.flatnonzero(new))
-    counts[order] = sums[np.cumsum(new) - 1]
-    answers = [(block, _packed(x)) for block, kind, x in zip(group["block"].to_pylist(), asks, np.split(counts, np.cumsum([len(x) for x in parts])[:-1]), strict=True) if kind == "words"]
-    gram, learnt = hashes[new], sums > 0
+    learnt = sums > 0
+    cells = _enter(gram[learnt], sums[learnt]).tobytes()
+    powers = Filter.of(segment_bits, {segment: cells}).powers(gram) if answers else None
+    rows = []
+    for block, kind, at in zip(group["block"].to_pylist(), group["kind"].to_pylist(), np.split(which, np.cumsum([len(x) for x in parts])[:-1]), strict=True):
+        if kind == "words":
+            rows.append((block, "counts", _packed(sums[at])))
+        if answers:
+            rows.append((block, kind, powers[at].tobytes()))
     words = sums[learnt & (gram & np.uint64(1) == 0)]
-    n, blank = len(answers), [None] * len(answers)
-    return pa.table({"block": pa.array([*(b for b, _ in answers), None], pa.int64()), "segment": pa.array([group["segment"][0].as_py()] * (n + 1), pa.int64()),
-                     "body": pa.array([*(x for _, x in answers), _enter(gram[learnt], sums[learnt]).tobytes()], pa.binary()),
-                     **{name: pa.array([*blank, int(x)], pa.int64()) for name, x in (("tokens", words.sum()), ("types", len(words)), ("once", (words == 1).sum()))}})
-
-
-def _answer(group: pa.Table, segment_bits: int) -> pa.Table:
-    """What one segment of the filter holds of the n-grams that the blocks sent to it."""
-    segment, cells = group["segment"][0].as_py(), [x for x in group.select(["kind", "body"]).to_pylist() if x["kind"] == "filter"]
-    asked = group.filter(pc.not_equal(group["kind"], "filter"))
-    held = Filter.of(segment_bits, {segment: x["body"] for x in cells})
-    return asked.select(["block", "kind", "segment"]).append_column("body", pa.array([held.powers(_hashes(x)).tobytes() for x in asked["hashes"].to_pylist()], pa.binary()))
+    blocks, kinds, bodies = zip(*rows, (None, "filter", None if answers else cells), strict=True)
+    return pa.table({"block": pa.array(blocks, pa.int64()), "kind": pa.array(kinds), "segment": pa.array([segment] * len(blocks), pa.int64()), "body": pa.array(bodies, pa.binary()),
+                     **{name: pa.array([*[None] * len(rows), int(x)], pa.int64()) for name, x in (("tokens", words.sum()), ("types", len(words)), ("once", (words == 1).sum()))}})
 
 
 def _scores(group: pa.Table, tokens: int, types: int, once: int) -> pa.Table:
@@ -214,22 +218,9 @@ def _scores(group: pa.Table, tokens: int, types: int, once: int) -> pa.Table:
                      "base_score": base, "score": np.add.reduceat(mixed, starts)})
 
 
-def _ask(blocks: DataFrame, segments: DataFrame, segment_bits: int, broadcast_bytes: int) -> DataFrame:
-    """For each block what the filter holds of its distinct words and pairs, in the order of their hashes."""
-    spark, schema = blocks.sparkSession, "block long, kind string, segment long, body binary"
-    if (segments.agg(F.sum(F.octet_length("body"))).first()[0] or 0) > broadcast_bytes:
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, texts in _blocks(batches):
-                for kind, grams in zip(("words", "pairs"), _grams(_tokens(texts["text"])[0]), strict=True):
-                    yield _by_segment(segment_bits, block, kind, np.unique(grams))
-
-        def answer(group: pa.Table) -> pa.Table:
-            return _answer(group, segment_bits)
-
-        asked = blocks.select("block", "body").mapInArrow(ask, "segment long, kind string, block long, hashes binary, body binary")
-        return asked.unionByName(segments.withColumn("kind", F.lit("filter")), allowMissingColumns=True).groupBy("segment").applyInArrow(answer, schema).checkpoint()
-    sent = spark.sparkContext.broadcast(Filter.of(segment_bits, {x.segment: x.body for x in segments.toLocalIterator()}))
+def _look_up(blocks: DataFrame, segments: DataFrame, segment_bits: int) -> DataFrame:
+    """For each block what the filter, which is broadcast, holds of its distinct words and pairs, in the order of their hashes."""
+    sent = blocks.sparkSession.sparkContext.broadcast(Filter.of(segment_bits, {x.segment: x.body for x in segments.toLocalIterator()}))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in _blocks(batches):
@@ -237,7 +228,7 @@ def _ask(blocks: DataFrame, segments: DataFrame, segment_bits: int, broadcast_by
                 yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "kind": [kind], "segment": pa.array([0], pa.int64()),
                                                   "body": pa.array([sent.value.powers(np.unique(grams)).tobytes()], pa.binary())})
 
-    found = blocks.select("block", "body").mapInArrow(look_up, schema).checkpoint()
+    found = blocks.select("block", "body").mapInArrow(look_up, "block long, kind string, segment long, body binary").checkpoint()
     sent.destroy()
     return found
 
@@ -256,24 +247,28 @@ def score(documents: DataFrame, trains: Column, broadcast_bytes: int = BROADCAST
     checkpoint_dir(spark)
     rows = documents.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
     blocks = rows.mapInArrow(_pack, "body binary, n_bytes long").withColumn("block", F.monotonically_increasing_id()).checkpoint()
-    segment_bits = max(1, ((blocks.agg(F.sum("n_bytes")).first()[0] or 0) // SEGMENT_BYTES).bit_length())
+    n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    segment_bits = max(1, (n_bytes // SEGMENT_BYTES).bit_length())
+    sends = n_bytes * ENTRIES_PER_BYTE * ENTRY_BITS // 8 <= broadcast_bytes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in _blocks(batches):
             token, first = _tokens(texts["text"])
             learnt = np.repeat(texts["trains"].to_numpy(), np.diff(first))
-            word, pair = _grams(token)
-            found, at = np.unique(word, return_inverse=True)
-            # All words are sent, for their counts come back; of the pairs only those to learn.
-            yield _by_segment(segment_bits, block, "words", found, np.bincount(at[learnt], minlength=len(found)))
-            yield _by_segment(segment_bits, block, "pairs", *np.unique(pair[learnt], return_counts=True))
+            for kind, grams in zip(("words", "pairs"), _grams(token), strict=True):
+                found, at = np.unique(grams, return_inverse=True)
+                yield _by_segment(segment_bits, block, kind, found, np.bincount(at[learnt], minlength=len(found)))
+
+    def total(group: pa.Table) -> pa.Table:
+        return _sum(group, segment_bits, answers=not sends)
 
     counted = blocks.mapInArrow(count, "segment long, kind string, block long, hashes binary, body binary").groupBy("segment").applyInArrow(
-        _sum, "block long, segment long, body binary, tokens long, types long, once long").checkpoint()
+        total, "block long, kind string, segment long, body binary, tokens long, types long, once long").checkpoint()
     totals = [x or 0 for x in counted.agg(F.sum("tokens"), F.sum("types"), F.sum("once")).first()]
-    found = _ask(blocks, counted.where("block IS NULL").select("segment", "body"), segment_bits, broadcast_bytes)
     known = blocks.select("block", F.lit("texts").alias("kind"), F.lit(0).cast("long").alias("segment"), "body").unionByName(
-        counted.where("block IS NOT NULL").select("block", F.lit("counts").alias("kind"), "segment", "body")).unionByName(found)
+        counted.where("block IS NOT NULL").select("block", "kind", "segment", "body"))
+    if sends:
+        known = known.unionByName(_look_up(blocks, counted.where("block IS NULL").select("segment", "body"), segment_bits))
     result = StructType([documents.schema["doc_id"]]).add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double").add("score", "double")
 
     def scores(group: pa.Table) -> pa.Table:
