@@ -240,6 +240,16 @@ def open_currency_position(spark: SparkSession, root: str, start=C.RANGE_START,
     return AN.open_position(_balance_rows(ledger), ledger.clean_accounts, ledger.rates, ledger.currencies, start, end)
 
 
+def monthly_account_summary(spark: SparkSession, root: str, start=C.RANGE_START, end=C.RANGE_END) -> DataFrame:
+    """Average, lowest and highest daily balance of each account per month, and its overdrawn days."""
+    return AN.monthly_summary(_between(_balance_rows(_ledger(spark, root)), "on_date", start, end))
+
+
+def reversal_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Every reversing posting with the day of the posting that it cancels."""
+    return AN.match_reversals(_ledger(spark, root).postings)
+
+
 # ---- form 101 ----------------------------------------------------------------------
 
 def _report(spark: SparkSession, root: str, label: str, report_days, compat: bool = False) -> M.MartPaths:
