@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.config import SEED_DAY, as_date, report_period
+from ledgerspark.operators import accounts as A
 from ledgerspark.operators.balances import BALANCE_COLUMNS, balances, opening_seed
 from ledgerspark.operators.inputs import Ledger
 from ledgerspark.operators.quality import constraint_check
@@ -230,3 +231,11 @@ def close_month(spark: SparkSession, ledger: Ledger, paths: MartPaths, report_da
     fill_turnover(spark, ledger, paths, start, end)
     fill_balances(spark, ledger, paths, start, end, from_turnover_mart=True)
     fill_report(spark, ledger, paths, [report_day])
+
+
+def repair_accounts(spark: SparkSession, versions: DataFrame, folder: str) -> DataFrame:
+    """Write ``accounts``, the repaired versions, and ``set_aside``, the distinct rows of ambiguous accounts, under ``folder``."""
+    ambiguous = versions.select(*A.VERSION_COLUMNS).dropDuplicates().join(A.conflicting_accounts(versions), "account_rk", "left_semi")
+    storage.overwrite(ambiguous.select(*A.VERSION_COLUMNS), f"{folder}/set_aside")
+    storage.overwrite(A.repaired_history(versions), f"{folder}/accounts")
+    return spark.read.parquet(f"{folder}/accounts")

@@ -250,6 +250,11 @@ def reversal_matching(spark: SparkSession, root: str) -> DataFrame:
     return AN.match_reversals(_ledger(spark, root).postings)
 
 
+def account_history_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Write account versions that never overlap, and beside them the rows of accounts with conflicting versions; return the former."""
+    return M.repair_accounts(spark, _ledger(spark, root).accounts, new_run_dir(spark, "account_history"))
+
+
 # ---- form 101 ----------------------------------------------------------------------
 
 def _report(spark: SparkSession, root: str, label: str, report_days, compat: bool = False) -> M.MartPaths:
