@@ -33,6 +33,18 @@ def test_days_without_movement_share_a_row(spark):
         (1, START, D(2018, 3, 4), Decimal(10), Decimal(11)), (1, D(2018, 3, 5), END, Decimal(17), Decimal(18)), (2, D(2018, 2, 1), END, Decimal(4), Decimal(4))])
 
 
+def test_roll_forward_check_reads_the_balances_once(spark, tmp_path):
+    days = spark.createDataFrame([(D(2018, 1, 1), 1, Decimal(3), Decimal(3)), (D(2018, 1, 2), 1, Decimal(3), Decimal(4))],
+                                 "on_date date, account_rk bigint, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    days.write.parquet(f"{tmp_path}/balances")
+    turnover = spark.createDataFrame([(D(2018, 1, 1), 1, Decimal(0), Decimal(0), Decimal(3), Decimal(3))], "on_date date, account_rk bigint, credit_amount decimal(23,8), "
+                                     "credit_amount_rub decimal(23,8), debet_amount decimal(23,8), debet_amount_rub decimal(23,8)")
+    breaks = B.roll_forward_breaks(spark.read.parquet(f"{tmp_path}/balances"), turnover, _clean(spark), START, END)
+    assert [(r.on_date, r.expected_out, r.expected_rub) for r in breaks.collect()] == [(D(2018, 1, 2), Decimal(3), Decimal(3))]
+    plan = breaks._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation [" in line and "balance_out" in line]) == 1
+
+
 def test_stored_days_without_new_rows_are_emptied(spark):
     path = f"{new_run_dir(spark, 'periods')}/t"
     for since, until in ((START, D(2018, 3, 10)), (D(2018, 1, 30), D(2018, 2, 2))):
