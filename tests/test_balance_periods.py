@@ -6,8 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerspark.operators import accounts as A
+from ledgerspark.operators import analysis as AN
 from ledgerspark.operators import balances as B
-from ledgerspark.plans import storage
+from ledgerspark.operators import report as REP
+from ledgerspark.plans import runs, storage
+from ledgerspark.plans.marts import BALANCE_SCHEMA, TURNOVER_SCHEMA
+from ledgerspark.streaming.postings import POSTINGS_SCHEMA
 from ledgerspark.plans.workspace import new_run_dir
 from tests.helpers import assert_same_rows
 
@@ -51,3 +55,9 @@ def test_stored_days_without_new_rows_are_emptied(spark):
         storage.replace_periods(spark, spark.createDataFrame([(1, since, until, Decimal(1), Decimal(1))], PERIODS), path, D(2018, 1, 2) if since > START else START, D(2018, 3, 9) if since > START else END)
     kept = {r.on_date for r in spark.read.parquet(path).select("on_date").collect()}
     assert kept == {START, D(2018, 3, 10), *(D(2018, 1, 30) + dt.timedelta(days=i) for i in range(4))}
+
+
+def test_only_the_wanted_days_are_expanded(spark):
+    periods = spark.createDataFrame([(1, START, D(2018, 2, 28), Decimal(1), Decimal(2)), (1, D(2018, 3, 1), END, Decimal(3), Decimal(4))], PERIODS)
+    found = B.on_days(periods, [D(2018, 2, 28), D(2018, 1, 31), D(2018, 7, 1), "2018-06-30"]).select(*B.BALANCE_COLUMNS)
+    assert_same_rows(found.collect(), [(D(2018, 1, 31), 1, Decimal(1), Decimal(2)), (D(2018, 2, 28), 1, Decimal(1), Decimal(2)), (END, 1, Decimal(3), Decimal(4))])
