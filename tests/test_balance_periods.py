@@ -61,3 +61,11 @@ def test_only_the_wanted_days_are_expanded(spark):
     periods = spark.createDataFrame([(1, START, D(2018, 2, 28), Decimal(1), Decimal(2)), (1, D(2018, 3, 1), END, Decimal(3), Decimal(4))], PERIODS)
     found = B.on_days(periods, [D(2018, 2, 28), D(2018, 1, 31), D(2018, 7, 1), "2018-06-30"]).select(*B.BALANCE_COLUMNS)
     assert_same_rows(found.collect(), [(D(2018, 1, 31), 1, Decimal(1), Decimal(2)), (D(2018, 2, 28), 1, Decimal(1), Decimal(2)), (END, 1, Decimal(3), Decimal(4))])
+
+
+def test_a_stretch_of_days_counts_in_each_of_its_months(spark):
+    periods = spark.createDataFrame([(1, D(2017, 12, 31), D(2017, 12, 31), Decimal(9), Decimal(9)), (1, D(2018, 1, 22), D(2018, 2, 7), Decimal(-3), Decimal(-6)),
+                                     (1, D(2018, 2, 8), D(2018, 2, 14), Decimal(5), Decimal(10))], PERIODS)
+    assert_same_rows(AN.monthly_summary(periods, START, END).collect(), [
+        (START, 1, 10, Decimal(-3), Decimal(-6), Decimal(-3), D(2018, 1, 22), Decimal(-3), 10),
+        (D(2018, 2, 1), 1, 14, Decimal(1), Decimal(2), Decimal(-3), D(2018, 2, 1), Decimal(5), 7)])
