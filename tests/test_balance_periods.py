@@ -69,3 +69,17 @@ def test_a_stretch_of_days_counts_in_each_of_its_months(spark):
     assert_same_rows(AN.monthly_summary(periods, START, END).collect(), [
         (START, 1, 10, Decimal(-3), Decimal(-6), Decimal(-3), D(2018, 1, 22), Decimal(-3), 10),
         (D(2018, 2, 1), 1, 14, Decimal(1), Decimal(2), Decimal(-3), D(2018, 2, 1), Decimal(5), 7)])
+
+
+def test_listing_sorts_stored_balances(spark, tmp_path):
+    tables = {"ledger_postings": ([(D(2018, 6, 30), 2, 1, 5.0, 5.0, "a")], POSTINGS_SCHEMA), "opening_balances": ([(D(2017, 12, 31), 1, 700, 2.0)], "on_date date, account_rk bigint, currency_rk bigint, balance_out double"),
+              "exchange_rates": ([], "data_actual_date date, data_actual_end_date date, currency_rk bigint, reduced_cource double, code_iso_num string"),
+              "ledger_chart": ([], "ledger_account int"), "currencies": ([], "currency_rk bigint")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    _clean(spark).write.parquet(f"{tmp_path}/account_versions.parquet")
+    listing = runs.balance_listing(spark, str(tmp_path))
+    assert "Window" not in listing._jdf.queryExecution().optimizedPlan().toString()
+    rows = listing.collect()
+    assert [(r.on_date, r.account_rk) for r in rows] == sorted((r.on_date, r.account_rk) for r in rows)
+    assert [(r.account_rk, r.balance_out) for r in rows[:1] + rows[-2:]] == [(1, Decimal(2)), (1, Decimal(7)), (2, Decimal(5))]
