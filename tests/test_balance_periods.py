@@ -83,3 +83,12 @@ def test_listing_sorts_stored_balances(spark, tmp_path):
     rows = listing.collect()
     assert [(r.on_date, r.account_rk) for r in rows] == sorted((r.on_date, r.account_rk) for r in rows)
     assert [(r.account_rk, r.balance_out) for r in rows[:1] + rows[-2:]] == [(1, Decimal(2)), (1, Decimal(7)), (2, Decimal(5))]
+
+
+
+def test_report_roles_do_not_cross_the_join(spark):
+    chart = spark.createDataFrame([], "ledger_account int, start_date date, end_date date, chapter string, characteristic string")
+    report = REP.form_101(_clean(spark), _clean(spark), storage.empty_frame(spark, BALANCE_SCHEMA), storage.empty_frame(spark, TURNOVER_SCHEMA), chart, [D(2018, 2, 1)])
+    plan = report._jdf.queryExecution().analyzed().toString()
+    after, before = plan.split("Join Inner", 1)
+    assert "role" in after and "role" not in before
