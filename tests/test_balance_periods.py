@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerspark.operators import accounts as A
 from ledgerspark.operators import analysis as AN
 from ledgerspark.operators import balances as B
@@ -92,3 +94,15 @@ def test_report_roles_do_not_cross_the_join(spark):
     plan = report._jdf.queryExecution().analyzed().toString()
     after, before = plan.split("Join Inner", 1)
     assert "role" in after and "role" not in before
+
+
+def test_many_balances_are_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(storage, "SHARE_BYTES", 2**20, raising=False)
+    start, end = START, D(2018, 1, 2)
+    amount = F.pmod(F.xxhash64("id"), F.lit(10**15)).cast("decimal(23,8)")
+    periods = spark.range(0, 400_000, 1, 8).select(F.col("id").alias("account_rk"), F.lit(start).alias("since"), F.lit(end).alias("until"), amount.alias("balance_out"))
+    path = f"{new_run_dir(spark, 'many')}/balances"
+    storage.replace_periods(spark, periods, path, start, end)
+    written = spark.read.parquet(path)
+    assert [r["count"] for r in written.groupBy("on_date").count().collect()] == [400_000] * 2
+    assert len(written.inputFiles()) >= 6  # a file for each task and day
